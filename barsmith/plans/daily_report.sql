@@ -1,0 +1,40 @@
+-- Daily report over price_bars with extract_date 2024-03-04 (DuckDB).
+WITH kept AS (
+    SELECT ISIN, CAST(Date AS DATE) AS Date, Time, StartPrice, MinPrice, MaxPrice, TradedVolume,
+           source_key, line_no
+    FROM price_bars
+    WHERE ISIN IS NOT NULL AND Mnemonic IS NOT NULL AND Date IS NOT NULL AND Time IS NOT NULL
+      AND StartPrice IS NOT NULL AND NOT isnan(StartPrice)
+      AND EndPrice IS NOT NULL AND NOT isnan(EndPrice)
+      AND MinPrice IS NOT NULL AND NOT isnan(MinPrice)
+      AND MaxPrice IS NOT NULL AND NOT isnan(MaxPrice)
+      AND TradedVolume IS NOT NULL
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY ISIN, Date ORDER BY Time, source_key, line_no) AS rn_first,
+           row_number() OVER (PARTITION BY ISIN, Date ORDER BY Time DESC, source_key DESC, line_no DESC) AS rn_last
+    FROM kept
+),
+daily AS (
+    SELECT ISIN, Date,
+           max(CASE WHEN rn_first = 1 THEN StartPrice END) AS op,
+           max(CASE WHEN rn_last = 1 THEN StartPrice END) AS cl,
+           min(MinPrice) AS lo,
+           max(MaxPrice) AS hi,
+           CAST(sum(TradedVolume) AS BIGINT) AS vol
+    FROM ranked
+    GROUP BY ISIN, Date
+),
+prev AS (
+    SELECT *, lag(cl) OVER (PARTITION BY ISIN ORDER BY Date) AS prev_cl FROM daily
+)
+SELECT ISIN, Date,
+       round_even(op * 100, 0) / 100 + 0.0 AS opening_price_eur,
+       round_even(cl * 100, 0) / 100 + 0.0 AS closing_price_eur,
+       round_even(lo * 100, 0) / 100 + 0.0 AS minimum_price_eur,
+       round_even(hi * 100, 0) / 100 + 0.0 AS maximum_price_eur,
+       vol AS daily_traded_volume,
+       round_even((cl - prev_cl) / nullif(prev_cl, 0) * 100 * 100, 0) / 100 + 0.0 AS change_prev_closing_pct
+FROM prev
+WHERE Date >= DATE '2024-03-04'
