@@ -1,5 +1,7 @@
 """Each query over the sf0.01 tables equals its reference SQL run by DuckDB."""
 
+import os
+
 import pytest
 
 from barsmith.plans import ledger_jobs as L
@@ -62,3 +64,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql, ordered):
     assert_same(job(spark, sf001), run_duckdb(sf001, sql), ordered=ordered)
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql, ordered):
+    """The same on a small copy of the tables with extra nulls, repeated rows
+    and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    assert_same(job(spark, odd), run_duckdb(odd, sql), ordered=ordered)
