@@ -25,7 +25,7 @@ from barsmith.operators.daily import (
 )
 from barsmith.plans.report import daily_report, unrounded_daily_report
 from barsmith.roles import PREV_CLOSE, SourceRoles, TargetRoles
-from barsmith.session import new_work_dir
+from barsmith.session import checkpoint_root, new_work_dir
 from barsmith.sources.bar_scan import scan_date_range
 from barsmith.sources.tables import price_bars, source_files
 
@@ -157,7 +157,10 @@ def instrument_day_coverage_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def forward_filled_closes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coverage.forward_filled_closes(daily_report_job(spark, tables_dir))
+    """The report is read three times (days, spans, closes), so it is
+    checkpointed once into the cluster's checkpoint folder first."""
+    checkpoint_root(spark)
+    return coverage.forward_filled_closes(daily_report_job(spark, tables_dir).checkpoint())
 
 
 def top_movers_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
