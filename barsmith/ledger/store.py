@@ -90,15 +90,21 @@ def _write_text(rows: DataFrame, location: str, mode: str) -> None:
 
 
 def append_ledger(
-    spark: SparkSession, root: str, days: DataFrame, run_time: str | dt.datetime, day_col: str = "day"
+    spark: SparkSession,
+    root: str,
+    days: DataFrame,
+    run_time: str | dt.datetime,
+    day_col: str = "day",
+    check: bool = True,
 ) -> int:
     """Stamp ``days`` with ``run_time`` and append them to the ledger.
 
     Creates the ledger if absent; a wrong header raises before anything is
-    written; no days writes nothing. Returns the number of rows appended.
+    written (``check=False`` skips the check for a caller that has just made
+    it); no days writes nothing. Returns the number of rows appended.
     """
     loc = current_location(spark, root)
-    if loc is not None:
+    if loc is not None and check:
         check_headers(spark, loc)
     rows = stamped_rows(days, run_time, day_col).persist()
     try:

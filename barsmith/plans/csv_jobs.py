@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.functions.dates import parse_iso_date
 from barsmith.plans.ingest import ingest_csv_lines

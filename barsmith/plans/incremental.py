@@ -20,7 +20,7 @@ from barsmith.ledger.window import backfill_window, commit_dates, extract_date
 from barsmith.plans.report import daily_report
 from barsmith.roles import SourceRoles, TargetRoles, report_schema
 from barsmith.sinks import storage
-from barsmith.sinks.writers import check_format, publish_snapshot, read_report
+from barsmith.sinks.writers import check_format, publish_report, read_report
 from barsmith.sources.bar_scan import scan_window
 
 
@@ -69,21 +69,24 @@ def publish_and_commit(
     fmt: str = "parquet",
     trg: TargetRoles = TargetRoles(),
     stop_before_commit: bool = False,
-) -> tuple[str | None, int]:
+    ledger_checked: bool = False,
+) -> tuple[str | None, int, int]:
     """Publish the report as a run-stamped snapshot, then append ``days``.
 
     An empty report writes no snapshot, yet its days are committed. A wrong
-    format or a wrong ledger header raises before anything is written.
+    format or a wrong ledger header raises before anything is written
+    (``ledger_checked`` says the caller has just checked the header).
     ``stop_before_commit`` ends after publishing, as a crash there would.
+    Returns (snapshot or None, report rows, ledger rows appended).
     """
     check_format(fmt)
     loc = store.current_location(spark, ledger_root)
-    if loc is not None:
+    if loc is not None and not ledger_checked:
         store.check_headers(spark, loc)
-    snapshot = publish_snapshot(spark, report, report_prefix, run_time, fmt, trg)
+    snapshot, rows = publish_report(spark, report, report_prefix, run_time, fmt, trg)
     if stop_before_commit:
-        return snapshot, 0
-    return snapshot, store.append_ledger(spark, ledger_root, days, run_time)
+        return snapshot, rows, 0
+    return snapshot, rows, store.append_ledger(spark, ledger_root, days, run_time, check=False)
 
 
 def run_incremental(
@@ -111,7 +114,7 @@ def run_incremental(
     window = backfill_window(spark, extract, settings.as_of, settings.lookback_days)
     scan = scan_window(bars, extract - dt.timedelta(days=settings.lookback_days), settings.as_of)
     report = daily_report(scan, extract, settings.src, settings.trg)
-    snapshot, committed = publish_and_commit(
+    snapshot, rows, committed = publish_and_commit(
         spark,
         report,
         commit_dates(window),
@@ -121,8 +124,8 @@ def run_incremental(
         settings.fmt,
         settings.trg,
         stop_before_commit,
+        ledger_checked=True,
     )
-    rows = read_report(spark, snapshot, settings.fmt, settings.trg).count() if snapshot else 0
     return RunOutcome(extract, snapshot, rows, committed)
 
 

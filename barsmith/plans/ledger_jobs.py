@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.functions.dates import format_date, format_processing_time
 from barsmith.ledger import store, window

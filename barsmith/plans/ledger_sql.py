@@ -5,8 +5,6 @@ Standard window: first date 2024-03-01, as-of date 2024-05-31.
 
 from __future__ import annotations
 
-from barsmith.plans.report_sql import filed_between
-
 _PARSED = """(SELECT TRY_CAST(source_date AS DATE) AS source_date,
         strptime(CASE WHEN length(datetime_of_processing) = 10 THEN datetime_of_processing || ' 00:00:00'
                       ELSE datetime_of_processing END, '%Y-%m-%d %H:%M:%S') AS datetime_of_processing
@@ -84,5 +82,3 @@ FROM {_days('2024-03-01', '2024-05-31')}
 WHERE day >= {_EXTRACT}
   AND day NOT IN (SELECT DISTINCT TRY_CAST(substr(source_key, 1, 10) AS DATE) FROM price_bars
                   WHERE TRY_CAST(substr(source_key, 1, 10) AS DATE) IS NOT NULL)"""
-
-__all__ = ["filed_between"]

@@ -53,24 +53,32 @@ def check_format(fmt: str) -> None:
         raise WrongFormatError(f"unsupported format {fmt!r}; expected one of {SUPPORTED_FORMATS}")
 
 
-def guarded_write(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> bool:
-    """Write ``df`` only if it has rows, and only as csv or parquet.
+def write_if_rows(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> int:
+    """Write ``df`` only if it has rows, and only as csv or parquet; returns
+    the number of rows written (0 when nothing was written).
 
-    Emptiness is checked first, so an empty table is never written and
-    never refused for its format. The table is persisted for the check so the
-    write does not recompute it. Returns whether a dataset was written.
+    Emptiness is checked first, so an empty table is never written and never
+    refused for its format. The table is persisted and counted once; the
+    write then reads the persisted rows instead of recomputing them.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if df.isEmpty():
-            return False
+        rows = df.count()
+        if rows == 0:
+            return 0
         check_format(fmt)
         _write(df, path, fmt, mode)
-        return True
+        return rows
     finally:
         df.unpersist()
 
 
+def guarded_write(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> bool:
+    """Write ``df`` only if it has rows, and only as csv or parquet; returns
+    whether a dataset was written (see ``write_if_rows``)."""
+    return write_if_rows(df, path, fmt, mode) > 0
+
+
 def csv_sink(report: DataFrame, path: str, trg: TargetRoles = TargetRoles()) -> None:
     """Replace ``path`` with the report as headered CSV, no index column."""
     _write(published(report, trg), path, "csv", "overwrite")
@@ -86,24 +94,36 @@ def snapshot_target(prefix: str, run_time: str | dt.datetime, fmt: str) -> str:
     return f"{prefix}{as_datetime(run_time).strftime(SNAPSHOT_FORMAT)}.{fmt}"
 
 
-def publish_snapshot(
+def publish_report(
     spark: SparkSession,
     report: DataFrame,
     prefix: str,
     run_time: str | dt.datetime,
     fmt: str = "parquet",
     trg: TargetRoles = TargetRoles(),
-) -> str | None:
+) -> tuple[str | None, int]:
     """Publish the report as a new dataset stamped with the run time.
 
     Earlier snapshots stay in place. An existing name fails before anything is
-    written. Returns the target, or None when the report is empty.
+    written. Returns (target or None when the report is empty, rows written).
     """
     target = snapshot_target(prefix, run_time, fmt)
     if storage.exists(spark, target):
         raise FileExistsError(f"snapshot {target} already exists")
-    written = guarded_write(published(report, trg), target, fmt, mode="errorifexists")
-    return target if written else None
+    rows = write_if_rows(published(report, trg), target, fmt, mode="errorifexists")
+    return (target if rows else None), rows
+
+
+def publish_snapshot(
+    spark: SparkSession,
+    report: DataFrame,
+    prefix: str,
+    run_time: str | dt.datetime,
+    fmt: str = "parquet",
+    trg: TargetRoles = TargetRoles(),
+) -> str | None:
+    """``publish_report`` returning only the target, None for an empty report."""
+    return publish_report(spark, report, prefix, run_time, fmt, trg)[0]
 
 
 def write_partitioned_report(report: DataFrame, path: str, trg: TargetRoles = TargetRoles()) -> None:
