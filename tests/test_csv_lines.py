@@ -143,3 +143,57 @@ def test_stored_lines_match_brute_force(spark, sf001):
         files.setdefault(r["source_key"], []).append(r["line"])
     got = sorted((tuple(r) for r in csv_lines.csv_scan(lines).collect()), key=str)
     assert got == brute_force(files)
+
+
+def _brute_force_bars(spark, tables_dir):
+    import pandas as pd
+
+    lines = bar_file_lines(spark, tables_dir)
+    files = {}
+    for r in lines.orderBy("source_key", "line_no").collect():
+        files.setdefault(r["source_key"], []).append(r["line"])
+    cols = ["source_key", "line_no", *SOURCE_FILE_COLUMNS]
+    return pd.DataFrame(brute_force(files), columns=cols)
+
+
+def _report_over(tables_dir, bars_pdf, sql_source):
+    import duckdb
+
+    from barsmith.plans.report_sql import report_sql
+
+    con = duckdb.connect()
+    con.register("csv_bars_raw", bars_pdf)
+    cols = "ISIN, Mnemonic, TRY_CAST(Date AS DATE) AS Date, Time, StartPrice, EndPrice, MinPrice, MaxPrice, TradedVolume, source_key, line_no"
+    con.execute(f"CREATE VIEW csv_bars AS SELECT {cols} FROM csv_bars_raw")
+    con.execute(f"CREATE VIEW price_bars AS SELECT * FROM read_parquet('{tables_dir}/price_bars.parquet')")
+    con.execute(f"CREATE VIEW both_venues AS SELECT {cols} FROM price_bars UNION ALL SELECT * FROM csv_bars")
+    return con.execute(report_sql("2024-03-04", source=sql_source)).fetchdf()
+
+
+def test_csv_daily_report_matches_sql_over_parsed_lines(spark, sf001):
+    from barsmith.plans.csv_jobs import csv_daily_report_job
+    from tests.oracle import assert_same
+
+    expected = _report_over(sf001, _brute_force_bars(spark, sf001), "csv_bars")
+    assert_same(csv_daily_report_job(spark, sf001), expected)
+
+
+def test_combined_venue_report_matches_sql(spark, sf001):
+    from barsmith.plans.csv_jobs import combined_venue_report_job
+    from tests.oracle import assert_same
+
+    expected = _report_over(sf001, _brute_force_bars(spark, sf001), "both_venues")
+    assert_same(combined_venue_report_job(spark, sf001), expected)
+
+
+def test_ingest_twice_adds_rows_once(spark, tmp_path, sf001):
+    from barsmith.plans.ingest import ingest_csv_lines
+
+    lines = bar_file_lines(spark, sf001)
+    root = str(tmp_path / "ingest")
+    first = ingest_csv_lines(spark, lines, root)
+    assert first == lines.select("source_key").distinct().count()
+    assert ingest_csv_lines(spark, lines, root) == 0
+    table = spark.read.parquet(f"{root}/bars")
+    assert table.count() == csv_lines.csv_scan(lines).count()
+    assert spark.read.parquet(f"{root}/quarantine").count() == csv_lines.malformed_lines(lines).count()
