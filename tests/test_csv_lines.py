@@ -197,3 +197,23 @@ def test_ingest_twice_adds_rows_once(spark, tmp_path, sf001):
     table = spark.read.parquet(f"{root}/bars")
     assert table.count() == csv_lines.csv_scan(lines).count()
     assert spark.read.parquet(f"{root}/quarantine").count() == csv_lines.malformed_lines(lines).count()
+
+
+def test_csv_reader_path_binds_by_header(spark, tmp_path):
+    from barsmith.sources.csv_files import typed_bars_from_files
+
+    # Invented files: one in the usual order, one reordered with ';' and an extra column.
+    a = tmp_path / "2024-03-01" / "a.csv"
+    b = tmp_path / "2024-03-01" / "b.csv"
+    a.parent.mkdir(parents=True)
+    a.write_text(HEADER + "\n" + GOOD + "\n" + 'QZ1,AB,"X, ""Y"" Z",ETF,EUR,1,2024-03-01,08:07,1.0,1.1,0.9,1.0,5,1\n')
+    b.write_text(
+        "Time;ISIN;StartPrice;MinPrice;MaxPrice;EndPrice;TradedVolume;Date;Mnemonic;Venue\n"
+        "09:01;QZ9;2.5;1;3;2;10;2024-03-01;NA;XALT\n",
+        encoding="ISO-8859-1",
+    )
+    got = {r["ISIN"]: r for r in typed_bars_from_files(spark, str(tmp_path)).collect()}
+    assert set(got) == {"QZ0000000009", "QZ1", "QZ9"}
+    assert got["QZ1"]["SecurityDesc"] == 'X, "Y" Z'
+    assert got["QZ9"]["StartPrice"] == 2.5 and got["QZ9"]["Mnemonic"] is None and got["QZ9"]["SecurityDesc"] is None
+    assert got["QZ9"]["source_key"] == "2024-03-01/b.csv"
