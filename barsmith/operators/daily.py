@@ -91,3 +91,17 @@ def round_measures(df: DataFrame, columns: Sequence[str], decimals: int = 2) ->
 def report_order(report: DataFrame, trg: TargetRoles = TargetRoles()) -> DataFrame:
     """Sort by instrument (binary text order) and then date, as published."""
     return report.orderBy(F.col(trg.isin).asc(), F.col(trg.date).asc())
+
+
+def daily_vwap(kept: DataFrame, src: SourceRoles = SourceRoles(), trg: TargetRoles = TargetRoles()) -> DataFrame:
+    """Volume-weighted average of each bar's typical price ((low + high + end) / 3)
+    per instrument and day, rounded like the report; null when the day's
+    volume is zero. A plain hash aggregate, combined per task before the shuffle."""
+    typical = (F.col(src.min_price) + F.col(src.max_price) + F.col(src.end_price)) / F.lit(3.0)
+    agg = kept.groupBy(F.col(src.isin).alias(trg.isin), F.col(src.date).alias(trg.date)).agg(
+        F.sum(typical * F.col(src.traded_volume)).alias("_pv"),
+        F.sum(src.traded_volume).cast("bigint").alias(trg.traded_volume),
+        F.count(F.lit(1)).alias("bars"),
+    )
+    vwap = round_half_even(F.try_divide(F.col("_pv"), F.col(trg.traded_volume)))
+    return agg.select(trg.isin, trg.date, vwap.alias("vwap_eur"), trg.traded_volume, "bars")

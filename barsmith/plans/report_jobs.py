@@ -18,6 +18,7 @@ from barsmith.operators.bars import drop_incomplete_rows, kept_bars, rename_colu
 from barsmith.operators.daily import (
     closing_price,
     daily_ohlcv,
+    daily_vwap,
     opening_price,
     percent_change,
     previous_close,
@@ -72,6 +73,11 @@ def daily_ohlcv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_ohlcv(kept_bars(price_bars(spark, tables_dir)))
 
 
+def daily_vwap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted typical price per instrument and day over complete bars."""
+    return daily_vwap(kept_bars(price_bars(spark, tables_dir)))
+
+
 def opening_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opening_price(kept_bars(price_bars(spark, tables_dir)))
 

@@ -307,3 +307,9 @@ GUARDED_WRITE_SQL = """SELECT * FROM (VALUES (1, 'csv', FALSE, FALSE), (2, 'wron
 
 PUBLISH_SNAPSHOT_SQL = f"""SELECT s AS snapshot, (SELECT count(*) FROM ({DAILY_REPORT_SQL})) AS rows
 FROM (VALUES ('daily_report1_20240601_060000.parquet'), ('daily_report1_20240602_060000.parquet')) AS t(s)"""
+
+DAILY_VWAP_SQL = f"""SELECT ISIN, TRY_CAST(Date AS DATE) AS Date,
+       {_r("sum((MinPrice + MaxPrice + EndPrice) / 3.0 * TradedVolume) / nullif(sum(TradedVolume), 0)")} AS vwap_eur,
+       CAST(sum(TradedVolume) AS BIGINT) AS daily_traded_volume, count(*) AS bars
+FROM price_bars WHERE {_COMPLETE}
+GROUP BY ISIN, TRY_CAST(Date AS DATE)"""

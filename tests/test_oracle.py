@@ -20,6 +20,7 @@ CASES = [
     (R.trim_lookback_job, RS.TRIM_LOOKBACK_SQL, False),
     (R.report_order_job, RS.REPORT_ORDER_SQL, True),
     (R.daily_ohlcv_job, RS.DAILY_OHLCV_SQL, False),
+    (R.daily_vwap_job, RS.DAILY_VWAP_SQL, False),
     (R.opening_price_job, RS.OPENING_PRICE_SQL, False),
     (R.closing_price_job, RS.CLOSING_PRICE_SQL, False),
     (R.previous_close_job, RS.PREVIOUS_CLOSE_SQL, False),
