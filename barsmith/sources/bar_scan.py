@@ -19,6 +19,23 @@ def _filed_between(key: Column, first: dt.date, last: dt.date) -> Column:
     return (key >= F.lit(lo)) & (key < F.lit(hi)) & folder_date(key).between(F.lit(first), F.lit(last))
 
 
+# A landed bar table partitioned by this column (the key's date folder) lets
+# date-window scans prune whole partitions before any file is opened.
+FOLDER_PARTITION = "folder_date"
+
+
+def _partition_filter(bars: DataFrame, first: dt.date, last: dt.date) -> Column | None:
+    if FOLDER_PARTITION not in bars.columns:
+        return None
+    return F.col(FOLDER_PARTITION).cast("date").between(F.lit(first), F.lit(last))
+
+
+def land_bars(bars: DataFrame, path: str, key_col: str = "source_key") -> None:
+    """Append bars to a Parquet table partitioned by their file's date folder,
+    the layout date-window scans prune best."""
+    bars.withColumn(FOLDER_PARTITION, folder_date(key_col)).write.mode("append").partitionBy(FOLDER_PARTITION).parquet(path)
+
+
 def scan_date_range(bars: DataFrame, days: Iterable[str | dt.date], key_col: str = "source_key") -> DataFrame:
     """Rows of the files whose key starts with one of ``days`` as YYYY-MM-DD.
 
@@ -33,7 +50,8 @@ def scan_date_range(bars: DataFrame, days: Iterable[str | dt.date], key_col: str
     span = (wanted[-1] - wanted[0]).days + 1
     if span != len(wanted):
         cond = cond & folder_date(key).isin(wanted)
-    return bars.where(cond)
+    part = _partition_filter(bars, wanted[0], wanted[-1])
+    return bars.where(cond if part is None else part & cond)
 
 
 def scan_window(bars: DataFrame, first: str | dt.date, last: str | dt.date, key_col: str = "source_key") -> DataFrame:
@@ -41,4 +59,6 @@ def scan_window(bars: DataFrame, first: str | dt.date, last: str | dt.date, key_
     a, b = as_date(first), as_date(last)
     if a > b:
         return bars.where(F.lit(False))
-    return bars.where(_filed_between(F.col(key_col), a, b))
+    cond = _filed_between(F.col(key_col), a, b)
+    part = _partition_filter(bars, a, b)
+    return bars.where(cond if part is None else part & cond)

@@ -43,3 +43,17 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
 def test_csv_parsing_stays_in_the_jvm(spark, sf001):
     plan = executed_plan(csv_scan_job(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_landed_table_prunes_date_partitions(spark, sf001, tmp_path):
+    from barsmith.sources.bar_scan import land_bars
+
+    path = str(tmp_path / "landed")
+    land_bars(price_bars(spark, sf001), path)
+    landed = spark.read.parquet(path)
+    scan = scan_window(landed, "2024-04-08", "2024-04-12")
+    plan = executed_plan(scan.select("source_key"))
+    assert "PartitionFilters: [isnotnull(folder_date" in plan
+    expected = scan_window(price_bars(spark, sf001), "2024-04-08", "2024-04-12")
+    assert scan.count() == expected.count()
+    assert daily_report(scan, "2024-04-09").count() == daily_report(expected, "2024-04-09").count()
