@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +23,17 @@ def publish_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     name fails and changes nothing. Returns each snapshot with its row count."""
     root = new_work_dir(spark, "snapshots")
     prefix = f"{root}/report1/daily_report1_"
-    report = daily_report_job(spark, tables_dir)
-    for run_time in ("2024-06-01 06:00:00", "2024-06-02 06:00:00"):
-        publish_snapshot(spark, report, prefix, run_time, "parquet")
+    # One report, published twice: persisted so it is computed once.
+    report = daily_report_job(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        publish_snapshot(spark, report, prefix, "2024-06-01 06:00:00", "parquet")
-    except FileExistsError:
-        pass
+        for run_time in ("2024-06-01 06:00:00", "2024-06-02 06:00:00"):
+            publish_snapshot(spark, report, prefix, run_time, "parquet")
+        try:
+            publish_snapshot(spark, report, prefix, "2024-06-01 06:00:00", "parquet")
+        except FileExistsError:
+            pass
+    finally:
+        report.unpersist()
     counts = None
     for name in storage.list_names(spark, f"{root}/report1"):
         part = read_report(spark, f"{root}/report1/{name}").agg(F.count(F.lit(1)).alias("rows"))
