@@ -30,3 +30,47 @@ def read_raw_lines(spark: SparkSession, root: str, encoding: str = "UTF-8", glob
         F.substring(F.col("path"), len(base) + 1, 1 << 30).alias("source_key"),
         F.posexplode(F.split(text, "\r?\n", -1)).alias("line_no", "line"),
     ).withColumn("line_no", F.col("line_no").cast("bigint"))
+
+
+def _is_data(x):
+    return (x["line_no"] > 0) & (x["line"] != "")
+
+
+def split_raw_files(spark: SparkSession, root: str, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
+    """Stored CSV objects split into fields without any shuffle.
+
+    Each object arrives as one row, so its header, separator, column
+    positions and whether any field holds a value are computed within that
+    row; every line is split once inside the row and the lines are then
+    unnested. Output has the shape of ``csv_lines.split_by_header``.
+    """
+    from barsmith.functions.csvtext import has_value, header_position, separator_of, split_fields
+    from barsmith.roles import SOURCE_FILE_COLUMNS
+
+    base = storage.qualify(spark, root).rstrip("/") + "/"
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+        .where(F.col("length") > 0)
+    )
+    text = F.regexp_replace(F.decode(F.col("content"), encoding), "(\r?\n)$", "")
+    per_file = files.select(
+        F.substring(F.col("path"), len(base) + 1, 1 << 30).alias("source_key"),
+        F.split(text, "\r?\n", -1).alias("_lines"),
+    ).withColumn("sep", separator_of(F.col("_lines")[0]))
+    per_file = per_file.withColumn("header", split_fields(F.col("_lines")[0], F.col("sep")))
+    split_lines = F.transform(
+        F.col("_lines"),
+        lambda line, i: F.struct(
+            i.cast("bigint").alias("line_no"), line.alias("line"), split_fields(line, F.col("sep")).alias("fields")
+        ),
+    )
+    per_file = per_file.withColumn("_split", split_lines).drop("_lines")
+    per_file = per_file.withColumn(
+        "has_value", F.exists(F.col("_split"), lambda x: _is_data(x) & has_value(x["fields"]))
+    ).withColumns({f"_pos_{n}": header_position(F.col("header"), n) for n in SOURCE_FILE_COLUMNS})
+    lines = per_file.select("*", F.inline("_split")).drop("_split")
+    lines = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+    return lines.withColumn("count_ok", F.size("fields") == F.size("header"))

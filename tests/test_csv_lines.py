@@ -217,3 +217,19 @@ def test_csv_reader_path_binds_by_header(spark, tmp_path):
     assert got["QZ1"]["SecurityDesc"] == 'X, "Y" Z'
     assert got["QZ9"]["StartPrice"] == 2.5 and got["QZ9"]["Mnemonic"] is None and got["QZ9"]["SecurityDesc"] is None
     assert got["QZ9"]["source_key"] == "2024-03-01/b.csv"
+
+
+def test_join_free_file_scan_equals_line_scan(spark, tmp_path):
+    from barsmith.sources.raw_files import split_raw_files
+
+    for key, ls in FILES.items():
+        target = tmp_path / key
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("\n".join(ls) + "\n")
+    from_files = csv_lines.bars_of_split(split_raw_files(spark, str(tmp_path)))
+    from_lines = csv_lines.csv_scan(lines_df(spark))
+    assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_lines.collect()), key=str)
+    rejects = csv_lines.rejects_of_split(split_raw_files(spark, str(tmp_path)))
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, csv_lines.malformed_lines(lines_df(spark)).collect()))
+    plan = from_files._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
