@@ -233,3 +233,16 @@ def test_join_free_file_scan_equals_line_scan(spark, tmp_path):
     assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, csv_lines.malformed_lines(lines_df(spark)).collect()))
     plan = from_files._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_zero_byte_and_marker_objects_add_nothing(spark, tmp_path):
+    from barsmith.sources.raw_files import split_raw_files
+
+    day = tmp_path / "2024-03-01"
+    day.mkdir()
+    (day / "a.csv").write_text(HEADER + "\n" + GOOD + "\n")
+    (day / "empty.csv").write_bytes(b"")
+    (day / "_SUCCESS_000").write_bytes(b"")
+    (day / ".inprogress.csv").write_text(HEADER + "\n" + GOOD + "\n")
+    got = csv_lines.bars_of_split(split_raw_files(spark, str(tmp_path))).collect()
+    assert [r["source_key"] for r in got] == ["2024-03-01/a.csv"]

@@ -142,3 +142,15 @@ def test_opening_and_closing_price_on_every_bar(spark):
     assert {v for (d, _), v in opens.items() if d == day} == {23.58}
     assert {v for (d, _), v in closes.items() if d == day} == {24.22}
     assert len(opens) == len(closes) == 9
+
+
+def test_files_beside_and_below_the_date_folder_are_scanned(spark):
+    from barsmith.sources.bar_scan import scan_date_range
+
+    rows = [("A", "M", "2024-01-02", "09:00", 1.0, 1.0, 1.0, 1.0, 1)] * 3
+    table = bars(spark, rows).withColumn(
+        "source_key",
+        F.element_at(F.array(F.lit("2024-01-02_x.csv"), F.lit("2024-01-02/sub/y.csv"), F.lit("2024-01-03/z.csv")), F.col("line_no").cast("int")),
+    )
+    keys = sorted(r["source_key"] for r in scan_date_range(table, ["2024-01-02"]).collect())
+    assert keys == ["2024-01-02/sub/y.csv", "2024-01-02_x.csv"]
