@@ -57,7 +57,8 @@ def run_daily_stream(
         changed = changed.checkpoint()
         upsert_partitions(spark, changed, daily_path, keys, trg.date)
         if report_path is not None:
-            rows = dependent_report_rows(spark.read.parquet(daily_path), changed.select(*keys), trg)
+            daily_table = spark.read.parquet(daily_path).withColumn(trg.date, F.col(trg.date).cast("date"))
+            rows = dependent_report_rows(daily_table, changed.select(*keys), trg)
             if extract_date is not None:
                 rows = rows.where(F.col(trg.date) >= F.lit(as_date(extract_date)))
             upsert_partitions(spark, rows, report_path, keys, trg.date)
@@ -67,15 +68,42 @@ def run_daily_stream(
     query.stop()
 
 
-def dependent_report_rows(daily: DataFrame, changed_keys: DataFrame, trg: TargetRoles = TargetRoles()) -> DataFrame:
+def dependent_report_rows(
+    daily: DataFrame,
+    changed_keys: DataFrame,
+    trg: TargetRoles = TargetRoles(),
+    window_days: int = 10,
+) -> DataFrame:
     """Report rows to refresh after ``changed_keys`` changed: those keys and
     each instrument's next day, with the change against the previous close.
 
-    Only the changed instruments' daily rows are read; the previous close is
-    a window per instrument over day-level rows.
+    Reads are bounded by dates. Changed days and their next days all lie on
+    or after the earliest changed day, so the daily table is read from
+    ``window_days`` before that day on (pruning older Date folders). Only an
+    instrument with no earlier row inside that window looks further back,
+    and then only for its one latest earlier row.
     """
-    isins = changed_keys.select(trg.isin).distinct()
-    hist = daily.join(isins, trg.isin, "left_semi")
+    first_changed = changed_keys.agg(F.min(trg.date)).first()[0]
+    if first_changed is None:
+        return daily.limit(0).select(*trg.columns)
+    lo = first_changed - dt.timedelta(days=window_days)
+    per_isin = changed_keys.groupBy(trg.isin).agg(F.min(trg.date).alias("_first"))
+    recent = daily.where(F.col(trg.date) >= F.lit(lo)).join(per_isin.select(trg.isin), trg.isin, "left_semi")
+    covered = (
+        recent.join(per_isin, trg.isin)
+        .where(F.col(trg.date) < F.col("_first"))
+        .select(trg.isin)
+        .distinct()
+    )
+    uncovered = per_isin.select(trg.isin).join(covered, trg.isin, "left_anti")
+    older = (
+        daily.where(F.col(trg.date) < F.lit(lo))
+        .join(uncovered, trg.isin, "left_semi")
+        .groupBy(trg.isin)
+        .agg(F.max_by(F.struct(*[c for c in daily.columns if c != trg.isin]), trg.date).alias("_last"))
+        .select(trg.isin, "_last.*")
+    )
+    hist = recent.unionByName(older.select(*recent.columns))
     w = Window.partitionBy(trg.isin).orderBy(trg.date)
     with_prev = hist.withColumn(PREV_CLOSE, F.lag(trg.closing_price).over(w)).withColumn(
         "_prev_date", F.lag(trg.date).over(w)

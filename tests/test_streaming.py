@@ -33,3 +33,23 @@ def test_stream_with_restart_equals_batch(spark, tmp_path):
     got_report = spark.read.parquet(report).withColumn("Date", F.col("Date").cast("date"))
     cols = expected_report.columns
     assert sorted_rows(got_report, cols) == sorted_rows(expected_report, cols)
+
+
+def test_dependent_rows_look_past_the_window(spark):
+    import datetime as dt
+
+    from barsmith.operators.bars import kept_bars
+    from barsmith.operators.daily import daily_ohlcv
+    from barsmith.streaming.daily import dependent_report_rows
+
+    rows = [
+        ("A", "M", "2024-01-02", "09:00", 10.0, 10.0, 10.0, 10.0, 1),
+        ("A", "M", "2024-03-01", "09:00", 11.0, 11.0, 11.0, 11.0, 1),
+        ("A", "M", "2024-03-04", "09:00", 12.0, 12.0, 12.0, 12.0, 1),
+        ("B", "M", "2024-02-28", "09:00", 5.0, 5.0, 5.0, 5.0, 1),
+        ("B", "M", "2024-03-01", "09:00", 6.0, 6.0, 6.0, 6.0, 1),
+    ]
+    daily = daily_ohlcv(kept_bars(bars(spark, rows)))
+    changed = spark.createDataFrame([("A", dt.date(2024, 3, 1)), ("B", dt.date(2024, 3, 1))], "ISIN string, Date date")
+    got = sorted((r["ISIN"], r["Date"].isoformat(), r["change_prev_closing_pct"]) for r in dependent_report_rows(daily, changed).collect())
+    assert got == [("A", "2024-03-01", 10.0), ("A", "2024-03-04", 9.09), ("B", "2024-03-01", 20.0)]
