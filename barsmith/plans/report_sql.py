@@ -6,6 +6,8 @@ registered as views under their names. Tests run them beside the Spark jobs.
 
 from __future__ import annotations
 
+from barsmith.sources.csv_sql import CSV_SCAN_SQL
+
 # Complete bars: the nine report columns non-null and prices not NaN.
 _COMPLETE = """
     ISIN IS NOT NULL AND Mnemonic IS NOT NULL AND Date IS NOT NULL AND Time IS NOT NULL
@@ -313,3 +315,13 @@ DAILY_VWAP_SQL = f"""SELECT ISIN, TRY_CAST(Date AS DATE) AS Date,
        CAST(sum(TradedVolume) AS BIGINT) AS daily_traded_volume, count(*) AS bars
 FROM price_bars WHERE {_COMPLETE}
 GROUP BY ISIN, TRY_CAST(Date AS DATE)"""
+
+_BAR_COLS = "ISIN, Mnemonic, TRY_CAST(Date AS DATE) AS Date, Time, StartPrice, EndPrice, MinPrice, MaxPrice, TradedVolume, source_key, line_no"
+
+# The second venue's parsed CSV bars, and both venues stacked by name.
+_CSV_BARS = f"(SELECT {_BAR_COLS} FROM ({CSV_SCAN_SQL}) AS csv_bars)"
+_BOTH_VENUES = f"(SELECT {_BAR_COLS} FROM price_bars UNION ALL SELECT * FROM {_CSV_BARS})"
+
+CSV_DAILY_REPORT_SQL = report_sql("2024-03-04", source=_CSV_BARS)
+
+COMBINED_VENUE_REPORT_SQL = report_sql("2024-03-04", source=_BOTH_VENUES)

@@ -14,6 +14,7 @@ TABLES = ["price_bars", "bar_file_lines", "source_files", "processing_ledger", "
 
 def run_duckdb(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
+    con.execute("SET enable_progress_bar = false")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):

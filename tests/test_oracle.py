@@ -4,11 +4,13 @@ import os
 
 import pytest
 
+from barsmith.plans import csv_jobs as C
 from barsmith.plans import ledger_jobs as L
 from barsmith.plans import ledger_sql as LS
 from barsmith.plans import publish_jobs as P
 from barsmith.plans import report_jobs as R
 from barsmith.plans import report_sql as RS
+from barsmith.sources import csv_sql as CS
 from tests.oracle import assert_same, run_duckdb
 
 CASES = [
@@ -46,6 +48,14 @@ CASES = [
     (P.first_run_lookback3_job, RS.FIRST_RUN_LOOKBACK3_SQL, False),
     (P.publish_and_commit_job, LS.PUBLISH_AND_COMMIT_SQL, False),
     (P.publish_snapshot_job, RS.PUBLISH_SNAPSHOT_SQL, False),
+    (C.csv_scan_job, CS.CSV_SCAN_SQL, False),
+    (C.union_files_by_name_job, CS.UNION_FILES_BY_NAME_SQL, False),
+    (C.csv_header_profile_job, CS.CSV_HEADER_PROFILE_SQL, False),
+    (C.csv_skip_empty_files_job, CS.CSV_SKIP_EMPTY_FILES_SQL, False),
+    (C.csv_malformed_lines_job, CS.CSV_MALFORMED_LINES_SQL, False),
+    (C.csv_daily_report_job, RS.CSV_DAILY_REPORT_SQL, False),
+    (C.combined_venue_report_job, RS.COMBINED_VENUE_REPORT_SQL, False),
+    (C.csv_ingest_to_bars_job, CS.CSV_SCAN_SQL, False),
     (L.calendar_spine_job, LS.CALENDAR_SPINE_SQL, False),
     (L.processed_dates_job, LS.PROCESSED_DATES_SQL, False),
     (L.missing_dates_job, LS.MISSING_DATES_SQL, False),
