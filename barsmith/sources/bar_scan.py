@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from barsmith.functions.dates import as_date, folder_date
 
 
-def _filed_between(key: Column, first: dt.date, last: dt.date) -> Column:
+def _filed_under(key: Column, days: list[dt.date]) -> Column:
     # The plain key range lets the Parquet reader skip row groups by their
-    # min/max statistics; the parsed folder date makes the test exact.
-    lo = first.isoformat()
-    hi = (last + dt.timedelta(days=1)).isoformat()
-    return (key >= F.lit(lo)) & (key < F.lit(hi)) & folder_date(key).between(F.lit(first), F.lit(last))
+    # min/max statistics; membership of the key's first ten characters in
+    # the set of wanted day texts makes the test exact (a hash lookup, no
+    # date parsing per row).
+    lo = days[0].isoformat()
+    hi = (days[-1] + dt.timedelta(days=1)).isoformat()
+    texts = [d.isoformat() for d in days]
+    return (key >= F.lit(lo)) & (key < F.lit(hi)) & F.substring(key, 1, 10).isin(texts)
 
 
 # A landed bar table partitioned by this column (the key's date folder) lets
@@ -45,11 +48,7 @@ def scan_date_range(bars: DataFrame, days: Iterable[str | dt.date], key_col: str
     wanted = sorted({as_date(d) for d in days})
     if not wanted:
         return bars.where(F.lit(False))
-    key = F.col(key_col)
-    cond = _filed_between(key, wanted[0], wanted[-1])
-    span = (wanted[-1] - wanted[0]).days + 1
-    if span != len(wanted):
-        cond = cond & folder_date(key).isin(wanted)
+    cond = _filed_under(F.col(key_col), wanted)
     part = _partition_filter(bars, wanted[0], wanted[-1])
     return bars.where(cond if part is None else part & cond)
 
@@ -59,6 +58,7 @@ def scan_window(bars: DataFrame, first: str | dt.date, last: str | dt.date, key_
     a, b = as_date(first), as_date(last)
     if a > b:
         return bars.where(F.lit(False))
-    cond = _filed_between(F.col(key_col), a, b)
+    days = [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
+    cond = _filed_under(F.col(key_col), days)
     part = _partition_filter(bars, a, b)
     return bars.where(cond if part is None else part & cond)
