@@ -33,10 +33,12 @@ def parse_processing_time(col: Column | str) -> Column:
 
 
 def format_date(col: Column | str) -> Column:
+    """A date as yyyy-MM-dd text."""
     return F.date_format(_c(col), DATE_FORMAT)
 
 
 def format_processing_time(col: Column | str) -> Column:
+    """A timestamp as yyyy-MM-dd HH:mm:ss text."""
     return F.date_format(_c(col), PROCESSING_FORMAT)
 
 
@@ -46,6 +48,7 @@ def folder_date(key: Column | str) -> Column:
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    """A date from a date, datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -54,6 +57,7 @@ def as_date(value: str | dt.date) -> dt.date:
 
 
 def as_datetime(value: str | dt.datetime) -> dt.datetime:
+    """A datetime from a datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value
     return dt.datetime.fromisoformat(value)

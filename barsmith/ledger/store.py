@@ -53,6 +53,7 @@ def check_headers(spark: SparkSession, location: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> DataFrame:
+    """Ledger rows as text, header skipped."""
     return spark.read.schema(_TEXT_SCHEMA).option("header", "true").csv(location)
 
 
@@ -66,6 +67,7 @@ def parse_ledger(text: DataFrame) -> DataFrame:
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
+    """A typed ledger with no rows."""
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 

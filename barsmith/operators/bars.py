@@ -48,6 +48,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Remove the named columns."""
     return df.drop(*names)
 
 

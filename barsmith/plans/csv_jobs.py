@@ -17,18 +17,22 @@ SRC = SourceRoles()
 
 
 def csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed bars parsed from every raw CSV file of the second venue."""
     return csv_lines.csv_scan(bar_file_lines(spark, tables_dir))
 
 
 def union_files_by_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw CSV data line stacked by header name, values as text."""
     return csv_lines.union_files_by_name(bar_file_lines(spark, tables_dir))
 
 
 def csv_header_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw file's separator, column count, missing report columns and extra columns."""
     return csv_lines.header_profile(bar_file_lines(spark, tables_dir))
 
 
 def csv_skip_empty_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw files that add no bars: header only, or every field null."""
     return csv_lines.empty_files(bar_file_lines(spark, tables_dir))
 
 
@@ -40,6 +44,7 @@ def csv_malformed_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_daily_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report over the bars parsed from raw CSV text."""
     return daily_report(csv_scan_job(spark, tables_dir), REPORT_EXTRACT_DATE)
 
 

@@ -29,14 +29,17 @@ def calendar_spine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def processed_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct dates the stored ledger marks as processed."""
     return window.processed_dates(stored_ledger(spark, tables_dir))
 
 
 def missing_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days of the standard window the stored ledger lacks."""
     return window.missing_dates(spark, stored_ledger(spark, tables_dir), FIRST_DATE, AS_OF)
 
 
 def earliest_missing_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard run's extract date: the earliest missing day."""
     return window.earliest_missing_date(missing_dates_job(spark, tables_dir))
 
 
@@ -45,14 +48,17 @@ def _extract(spark: SparkSession, tables_dir: str) -> dt.date | None:
 
 
 def backfill_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days the standard run scans, from the day before its extract date, look-back marked."""
     return window.backfill_window(spark, _extract(spark, tables_dir), AS_OF)
 
 
 def commit_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days the standard run commits: its scan window without the look-back day."""
     return window.commit_dates(backfill_window_job(spark, tables_dir))
 
 
 def date_parse_format_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger text parsed to a date and a timestamp, and formatted back to text."""
     typed = stored_ledger(spark, tables_dir).withColumnRenamed("datetime_of_processing", "processed_at")
     return typed.select(
         "source_date",
@@ -70,18 +76,22 @@ def ledger_union_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_gap_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unprocessed stretches of the standard window as date ranges."""
     return window.gap_ranges(missing_dates_job(spark, tables_dir))
 
 
 def ledger_rerun_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates committed more than once, with how often and when."""
     return window.rerun_history(stored_ledger(spark, tables_dir))
 
 
 def ledger_compaction_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per committed date with its latest processing time."""
     return store.compacted(stored_ledger(spark, tables_dir))
 
 
 def late_bars_after_commit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed day, bars whose file arrived after the day's first commit."""
     return late_bars_after_commit(price_bars(spark, tables_dir), stored_ledger(spark, tables_dir))
 
 

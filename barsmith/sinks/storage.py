@@ -16,6 +16,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
 
@@ -29,6 +30,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst``; True on success."""
     fs, p = _fs_path(spark, src)
     _, q = _fs_path(spark, dst)
     return bool(fs.rename(p, q))

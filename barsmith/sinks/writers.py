@@ -49,6 +49,7 @@ def _write(df: DataFrame, path: str, fmt: str, mode: str, partition_by: list[str
 
 
 def check_format(fmt: str) -> None:
+    """Raise ``WrongFormatError`` unless ``fmt`` is csv or parquet."""
     if fmt not in SUPPORTED_FORMATS:
         raise WrongFormatError(f"unsupported format {fmt!r}; expected one of {SUPPORTED_FORMATS}")
 
