@@ -47,6 +47,12 @@ def folder_date(key: Column | str) -> Column:
     return parse_iso_date(F.substring(_c(key), 1, 10))
 
 
+def timestamp_ntz_literal(value: str | dt.datetime) -> Column:
+    """A wall-clock timestamp literal, independent of any time zone setting."""
+    text = as_datetime(value).strftime("%Y-%m-%d %H:%M:%S")
+    return F.to_timestamp_ntz(F.lit(text), F.lit(PROCESSING_FORMAT))
+
+
 def as_date(value: str | dt.date) -> dt.date:
     """A date from a date, datetime or ISO text."""
     if isinstance(value, dt.datetime):

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.functions.dates import timestamp_ntz_literal
 from barsmith.session import checkpoint_root
 from barsmith.sinks import storage
 
@@ -53,6 +54,5 @@ def merge_report_load(
 ) -> None:
     """Merge one report load into the cumulative report table, stamping its
     rows with ``loaded_at``; the newer load's row replaces an older one."""
-    stamp = dt.datetime.fromisoformat(str(loaded_at))
-    updates = report.withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz"))
+    updates = report.withColumn("loaded_at", timestamp_ntz_literal(loaded_at))
     upsert_partitions(spark, updates, table_path, keys, date_col)
