@@ -73,3 +73,25 @@ def split_raw_files(spark: SparkSession, root: str, encoding: str = "UTF-8", glo
     lines = per_file.select("*", F.inline("_split")).drop("_split")
     lines = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
     return lines.withColumn("count_ok", F.size("fields") == F.size("header"))
+
+
+def list_objects(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """The object listing under ``root``: key below root, size and upload time.
+
+    Spark's file index lists the folders (in parallel for many folders) and
+    only path, length and modification time are selected, so no object is
+    read. Like every Spark file source it skips names starting with ``_`` or
+    ``.`` and zero-byte objects: the listing holds what a scan would read.
+    """
+    base = storage.qualify(spark, root).rstrip("/") + "/"
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+    )
+    return files.select(
+        F.substring(F.col("path"), len(base) + 1, 1 << 30).alias("source_key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
+    )

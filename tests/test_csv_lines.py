@@ -246,3 +246,23 @@ def test_zero_byte_and_marker_objects_add_nothing(spark, tmp_path):
     (day / ".inprogress.csv").write_text(HEADER + "\n" + GOOD + "\n")
     got = csv_lines.bars_of_split(split_raw_files(spark, str(tmp_path))).collect()
     assert [r["source_key"] for r in got] == ["2024-03-01/a.csv"]
+
+
+def test_listing_from_storage_feeds_the_manifest(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from barsmith.operators.quality import readable_objects
+    from barsmith.sources.raw_files import list_objects
+
+    (tmp_path / "2024-04-10" / "corrections").mkdir(parents=True)
+    (tmp_path / "2024-04-10" / "a.csv").write_text(HEADER + "\n")
+    (tmp_path / "2024-04-10" / "corrections" / "b.csv").write_text(HEADER + "\n" + GOOD + "\n")
+    (tmp_path / "2024-04-10" / "empty.csv").write_bytes(b"")
+    (tmp_path / "2024-04-20.json").write_text("{}")
+    listing = list_objects(spark, str(tmp_path))
+    keys = sorted(r[0] for r in listing.where(F.col("source_key").startswith("2024-04-1")).collect())
+    assert keys == ["2024-04-10/a.csv", "2024-04-10/corrections/b.csv"]
+    readable = sorted(r[0] for r in readable_objects(listing).collect())
+    assert readable == keys
+    sizes = {r[0]: r[1] for r in listing.collect()}
+    assert sizes["2024-04-10/a.csv"] == len(HEADER) + 1 and "2024-04-20.json" in sizes
