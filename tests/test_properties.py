@@ -87,3 +87,31 @@ def test_split_runs_equal_one_run(spark, tmp_path):
         outcome = run_incremental(spark, table, str(tmp_path / "l2"), str(tmp_path / "r2/r_"), s)
         parts += report_rows(snapshot_or_empty(spark, outcome, s))
     assert sorted(parts) == expected
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,;"xé')), max_size=6)
+
+
+def encode_csv(fields, sep):
+    """Write fields as one CSV line: quote a field holding the separator, a
+    quote or an outer space, doubling quotes inside it."""
+    out = []
+    for f in fields:
+        if sep in f or '"' in f or f != f.strip() or f == "":
+            out.append('"' + f.replace('"', '""') + '"')
+        else:
+            out.append(f)
+    return sep.join(out)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(field_text, min_size=1, max_size=5), min_size=1, max_size=25))
+def test_split_recovers_quoted_fields(spark, records):
+    from pyspark.sql import functions as F
+
+    from barsmith.functions.csvtext import split_fields
+
+    rows = [(encode_csv(r, sep), sep, r) for r in records for sep in (",", ";")]
+    df = spark.createDataFrame([(line, sep) for line, sep, _ in rows], "line string, sep string")
+    got = [r[0] for r in df.select(split_fields(F.col("line"), F.col("sep")).alias("f")).collect()]
+    assert got == [r for _, _, r in rows]
