@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"
+LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
 
 
 def default_tokenizer_path() -> str:
@@ -41,6 +43,17 @@ class _WordIndex(dict):
         return row
 
 
+class _ByteSymbols(dict):
+    """Character code to the symbols that byte-level vocabularies write its UTF-8 bytes with."""
+
+    def __missing__(self, code: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        (symbols, _), = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))
+        self[code] = symbols
+        return symbols
+
+
 class WordEncoder:
     """Encodes batches of texts; ``max_words`` and ``max_ids`` bound what it remembers."""
 
@@ -53,11 +66,30 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.max_words, self.max_ids = max_words, max_ids
         self.by_word = self._ids("A b\n c's") == self._ids("A") + self._ids("b") + self._ids("c's")
+        self.symbols = _ByteSymbols()
+        self.marks = {mark: self._ids(mark) for mark in ("", ".", ",")}
+        self.plain = self.by_word and all(self._ids(f"{w.upper()}.") == self._letters(w) + self.marks["."] for w in ("a", "them", "été"))
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _letters(self, word: str) -> list[int]:
+        """Ids of a word of lower-case Latin letters, which need no clean-up or splitting first."""
+        return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.symbols))]
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of each word; ``plain`` tokenizers take Latin letters without the costly clean-up."""
+        found: list[list[int] | None] = [None] * len(words)
+        if self.plain:
+            for i, word in enumerate(words):
+                if match := LATIN_WORD.fullmatch(word.lower()):
+                    found[i] = self._letters(match[1]) + self.marks[match[2]]
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, encoding in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
+            found[i] = encoding.ids
+        return found
+
     def _forget(self) -> None:
         self.index = _WordIndex()
         self.lengths = np.zeros(1024, np.int64)
@@ -67,7 +99,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         for first in range(0, len(words), 4096):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[first : first + 4096], add_special_tokens=False)]
+            found = self._encode(words[first : first + 4096])
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             end, last = self.used + int(sizes.sum()), self.words + len(found)
             if end > len(self.ids):
