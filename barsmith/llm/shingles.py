@@ -36,19 +36,19 @@ def powers(size: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per word, in order."""
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One hash per word, in order, and each word's first byte and end."""
     data = np.frombuffer(text, np.uint8)
     edges = np.flatnonzero(np.diff(IN_WORD[data], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     size = 1 << max(16, len(data).bit_length())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(size, BASE)[: len(data)])])
-    return mix((sums[ends] - sums[starts]) * powers(size, pow(BASE, -1, 2**64))[starts])
+    return mix((sums[ends] - sums[starts]) * powers(size, pow(BASE, -1, 2**64))[starts]), starts, ends
 
 
 def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words; a shorter text is one shingle, one without words has none."""
-    found = word_hashes((text or "").encode("utf-8", "surrogatepass"))
+    found = hashed_words((text or "").encode())[0]
     if not len(found):
         return found
     width = min(words, len(found))
