@@ -35,15 +35,25 @@ class Grammar:
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids of a stretch of symbols."""
-        while (made := symbols >= self.base).any():
+        used = np.unique(symbols[symbols >= self.base])
+        if not len(used):
+            return symbols
+        phrases = used
+        while (made := phrases >= self.base).any():
             width = 1 + made.astype(np.int64)
             first = np.cumsum(width) - width
-            pairs = self.rules[symbols[made] - self.base]
+            pairs = self.rules[phrases[made] - self.base]
             wider = np.empty(int(width.sum()), np.uint32)
-            wider[first] = symbols
+            wider[first] = phrases
             wider[first[made]], wider[first[made] + 1] = pairs[:, 0], pairs[:, 1]
-            symbols = wider
-        return symbols
+            phrases = wider
+        # Every symbol is a stretch of one table: first the plain ids, then the phrases of the rules in use.
+        table = np.concatenate([np.arange(self.base, dtype=np.uint32), phrases])
+        starts = np.arange(self.base + len(self.rules))
+        lengths = self.lengths[used - self.base].astype(np.int64)
+        starts[used] = self.base + np.cumsum(lengths) - lengths
+        sizes = self.symbol_lengths(symbols)
+        return table[np.repeat(starts[symbols] - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))]
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The original ids from ``start`` to ``stop``, decoding only the symbols that cover them."""
@@ -53,53 +63,67 @@ class Grammar:
         return self.expand(self.symbols[first : last + 1])[start - before : stop - before]
 
 
-def compress(ids: np.ndarray, last: np.ndarray, min_count: int = 32, rules_a_round: int = 8192, rounds: int = 24) -> Grammar:
+def _chosen_pairs(pairs: np.ndarray, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that occur often enough, sorted, and the rank of each: more frequent ones first.
+
+    Equally frequent pairs are ranked in mixed order, so that chains of
+    overlapping pairs break up in many places.
+    """
+    pairs = np.sort(pairs)
+    starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    counts = np.diff(np.append(starts, len(pairs)))
+    often = counts >= min_count
+    chosen, counts = pairs[starts[often]], counts[often]
+    rank = np.empty(len(chosen), np.int64)
+    rank[np.lexsort((chosen * np.uint64(0x9E3779B97F4A7C15), -counts))] = np.arange(len(chosen))
+    return chosen, rank
+
+
+def compress(ids: np.ndarray, last: np.ndarray, min_count: int = 32, rounds: int = 24) -> Grammar:
     """The grammar of ``ids``; ``last`` marks the last id of each document.
 
-    A pair becomes a rule if it is replaced at least ``min_count`` times. Each
-    round adds at most ``rules_a_round`` rules.
+    A pair becomes a rule if it is replaced at least ``min_count`` times. A
+    pair's count can only fall, so after the first round only places where a
+    frequent pair is left or a new symbol stands are looked at again.
     """
     base = int(ids.max(initial=0)) + 1
     symbols, last = ids.astype(np.uint32), last.copy()
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
+    places = np.flatnonzero(~last[:-1])
     for _ in range(rounds):
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        inside = np.sort(pairs[~last[:-1]])
-        starts = np.flatnonzero(np.append(True, inside[1:] != inside[:-1])) if len(inside) else np.zeros(0, np.int64)
-        counts = np.diff(np.append(starts, len(inside)))
-        often = np.flatnonzero(counts >= min_count)
-        # Among equally frequent pairs the order is mixed, so that chains of overlapping pairs break up in many places.
-        mixed = inside[starts[often]] * np.uint64(0x9E3779B97F4A7C15)
-        often = often[np.lexsort((mixed, -counts[often]))[:rules_a_round]]
-        if not len(often):
+        if not len(places):
+            break
+        pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+        chosen, ranks = _chosen_pairs(pairs, min_count)
+        if not len(chosen):
             break
-        chosen = inside[starts[often]]
-        by_pair = np.argsort(chosen)
-        place = np.minimum(np.searchsorted(chosen[by_pair], pairs), len(chosen) - 1)
-        rank = by_pair[place]
-        rank[(chosen[rank] != pairs) | last[:-1]] = len(chosen)
-        # Equal neighbours take turns: their order within the run decides between them.
-        fresh = np.append(True, rank[1:] != rank[:-1])
-        turn = np.arange(len(rank)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-        order = 2 * rank + turn % 2
-        wins = rank < len(chosen)
-        wins[1:] &= order[1:] < order[:-1]
-        wins[:-1] &= order[:-1] < order[1:]
-        used = np.bincount(rank[wins], minlength=len(chosen) + 1)
-        kept = used >= min_count
-        at = np.flatnonzero(wins)
-        at = at[kept[rank[at]]]
+        which = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        often = chosen[which] == pairs
+        places, which = places[often], which[often]
+        # Overlapping pairs: the better rank wins; in a run of one pair the places take turns.
+        touching = places[1:] == places[:-1] + 1
+        fresh = np.append(True, ~touching | (which[1:] != which[:-1]))
+        turn = np.arange(len(places)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+        order = 2 * ranks[which] + turn % 2
+        wins = np.ones(len(places), bool)
+        wins[1:] &= ~touching | (order[1:] < order[:-1])
+        wins[:-1] &= ~touching | (order[:-1] < order[1:])
+        kept = np.bincount(which[wins], minlength=len(chosen)) >= min_count
+        wins &= kept[which]
+        at = places[wins]
         if not len(at):
             break
         number = np.cumsum(kept) - 1 + base + len(rules)
-        added = chosen[kept[:-1]]
-        added = np.stack([added >> np.uint64(32), added & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        added = np.stack([chosen[kept] >> np.uint64(32), chosen[kept] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
         known = Grammar(base, rules, lengths, symbols)
         lengths = np.concatenate([lengths, sum(known.symbol_lengths(side) for side in added.T).astype(np.uint32)])
         rules = np.concatenate([rules, added])
-        symbols[at] = number[rank[at]]
+        symbols[at] = number[which[wins]]
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        again = np.zeros(len(symbols), bool)
+        again[places] = again[at] = again[np.maximum(at, 1) - 1] = True
+        symbols, last, again = symbols[keep], last[keep], again[keep]
+        places = np.flatnonzero(again[:-1] & ~last[:-1])
     return Grammar(base, rules, lengths, symbols)

@@ -1,6 +1,6 @@
 """Token ids of a corpus as compressed files with random access.
 
-Documents are written in ascending id order. Each range of ids is one part,
+Documents are written in ascending id order, or another order on request. Each range of ids is one part,
 whose documents fill shards of about ``shard_ids`` ids; a document is never
 split. A shard is one row of a Parquet dataset:
 
@@ -57,8 +57,8 @@ def read_grammar(shard: dict) -> Grammar:
     return Grammar(shard["base"], rules, np.frombuffer(shard["rule_lengths"], "<u4"), _unpack(shard["symbols"]))
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, shard_ids: int = 1 << 20) -> None:
-    """Encode every document, append ``end_id``, and write the shards to ``path``."""
+def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, shard_ids: int = 1 << 20, order: tuple[str, ...] = ("doc_id", "text")) -> None:
+    """Encode every document, append ``end_id``, and write the shards to ``path``, in the order of the columns ``order``."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = load_encoder(tokenizer_path), TaskContext.get().partitionId()
@@ -91,8 +91,11 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
         if held:
             yield finished()
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(shards, SHARD).write.parquet(path)
+    keys = [F.col(column).alias(f"key{i}") for i, column in enumerate(order)]
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(k for k, c in zip(keys, order) if c != "text"))
+    by = ["text" if column == "text" else f"key{i}" for i, column in enumerate(order)]
+    placed = rows.repartitionByRange(*[column for column in by if column != "text"]).sortWithinPartitions(*by)
+    placed.select("doc_id", "text").mapInArrow(shards, SHARD).write.parquet(path)
 
 
 SCHEMA = pa.schema(

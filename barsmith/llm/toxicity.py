@@ -149,33 +149,46 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> Tox
     return fit(list(rows["text"]), rows["toxic"].to_numpy(bool), share)
 
 
-def score_documents(documents: DataFrame, model: ToxicityModel, max_words: int = 1_000_000) -> DataFrame:
-    """doc_id, score and worst_sentence (its position from 0, null without text) of every document.
-
-    ``max_words`` bounds how many distinct words a worker remembers.
-    """
+class _Scorer:
+    """Scores texts with a model; ``max_words`` bounds how many distinct words it remembers."""
+
+    def __init__(self, model: ToxicityModel, max_words: int = 1_000_000) -> None:
+        self.model, self.max_words = model, max_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.value, self.ends = _Words(), np.zeros(0), np.zeros(0, bool)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Score of each text, and the position of its worst sentence (-1 without text)."""
+        if len(self.words) > self.max_words:
+            self._forget()
+        parts = [self.words.rows(text) for text in pc.fill_null(texts, "").to_pylist()]
+        self.value = np.concatenate([self.value, self.model.values(self.words.features)])
+        self.ends = np.concatenate([self.ends, np.array(self.words.ends, bool)])
+        self.words.features, self.words.ends = [], []
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        mass, worst = np.full(len(parts), _softplus(np.array(self.model.bias))), np.full(len(parts), -1)
+        full = np.flatnonzero(sizes)
+        if len(full):
+            rows = np.concatenate(parts)
+            first, owner = _sentences(self.ends[rows], sizes[full])
+            z = np.add.reduceat(self.value[rows], first) + self.model.bias
+            mass[full] = np.add.reduceat(_softplus(z), owner)
+            of = np.repeat(np.arange(len(full)), np.diff(np.append(owner, len(first))))
+            worst[full] = np.lexsort((-z, of))[owner] - owner
+        return -np.expm1(-mass), worst
+
+
+def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id, score and worst_sentence (its position from 0, null without text) of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, value, ends = _Words(), np.zeros(0), np.zeros(0, bool)
+        scorer = _Scorer(model)
         for batch in batches:
-            if len(words) > max_words:
-                words, value, ends = _Words(), np.zeros(0), np.zeros(0, bool)
-            parts = [words.rows(text) for text in pc.fill_null(batch.column("text"), "").to_pylist()]
-            value = np.concatenate([value, model.values(words.features)])
-            ends = np.concatenate([ends, np.array(words.ends, bool)])
-            words.features, words.ends = [], []
-            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-            mass, worst = np.full(len(parts), _softplus(np.array(model.bias))), np.full(len(parts), -1)
-            full = np.flatnonzero(sizes)
-            if len(full):
-                rows = np.concatenate(parts)
-                first, owner = _sentences(ends[rows], sizes[full])
-                z = np.add.reduceat(value[rows], first) + model.bias
-                mass[full] = np.add.reduceat(_softplus(z), owner)
-                of = np.repeat(np.arange(len(full)), np.diff(np.append(owner, len(first))))
-                worst[full] = np.lexsort((-z, of))[owner] - owner
+            scores, worst = scorer(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(-np.expm1(-mass)), pa.array(worst, pa.int64(), mask=worst < 0)],
+                [batch.column("doc_id"), pa.array(scores), pa.array(worst, pa.int64(), mask=worst < 0)],
                 ["doc_id", "score", "worst_sentence"],
             )
 
@@ -183,6 +196,17 @@ def score_documents(documents: DataFrame, model: ToxicityModel, max_words: int =
     return columns.mapInArrow(score, "doc_id long, score double, worst_sentence long")
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(model)
+        for batch in batches:
+            yield batch.filter(pa.array(scorer(batch.column("text"))[0] < threshold))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for testing: a quarter of the ids, by checksum."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
