@@ -7,10 +7,12 @@ it moves on. Two copies walk in step again soon after an edit, so a small edit
 distance becomes a small Hamming distance between what they wrote down.
 
 For each of ``repeats`` random walks, a few of its steps are sampled (bit
-sampling), and the words written there are a window's bucket key. All windows
-of the items are indexed, and those at every third word of the documents are
-looked up; a copied item covers many of them. Items of fewer than 14 words are
-looked up at every word with shorter walks. Every hit is confirmed by the exact
+sampling), and the words written there are a window's bucket key; after a
+sampled step the walk always moves on, so no word counts twice. All windows
+of the items are indexed, and those at every second word of the documents are
+looked up. A copied item covers many of them, so two hits at about the same
+place are asked for. Items of fewer than 14 words are looked up at every word
+with shorter walks, and one hit is enough. Every such place is confirmed by the exact
 edit distance between the item and the best matching stretch of the document,
 in characters, in lower case and with white space reduced to one space.
 
@@ -24,6 +26,7 @@ rows are reported repeatedly; other columns are ignored.
 
 from __future__ import annotations
 
+import bisect
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,8 +40,8 @@ from barsmith.llm.shingles import hashed_words, mix
 from barsmith.sources.tables import read_table
 
 FOUND = "doc_id long, item_id long, distance int, similarity double"
-# Least words of an item, steps of its walks, sampled steps, distance between looked-up windows.
-WALKS = [(14, 12, 4, 3), (6, 6, 3, 1), (3, 3, 2, 1)]
+# Least words of an item, sampled steps, steps between them, distance between looked-up windows, hits that call for a look.
+WALKS = [(14, 3, 3, 2, 2), (6, 3, 2, 1, 1), (3, 2, 1, 1, 1)]
 
 
 def plain(text: str) -> str:
@@ -74,7 +77,9 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, steps: int, sampled: np.nda
         if step in sampled:
             keys = (keys ^ words[at]) * np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(29)
-        at += (coins[at] >> np.uint64(step) & np.uint64(1)).astype(at.dtype)
+            at += 1
+        else:
+            at += (coins[at] >> np.uint64(step) & np.uint64(1)).astype(at.dtype)
     return keys
 
 
@@ -85,6 +90,7 @@ class Walk:
     steps: int
     sampled: np.ndarray
     stride: int
+    least_hits: int
     seed: int
     keys: np.ndarray
     items: np.ndarray
@@ -92,7 +98,7 @@ class Walk:
     filter: np.ndarray
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item, place its first word would have) of every window that shares a key with an item's."""
+        """(item, place its first word would have) of the windows that share keys with an item's."""
         starts = np.arange(0, len(words) - self.steps, self.stride)
         keys = walk_keys(words, starts, self.steps, self.sampled, self.seed)
         maybe = np.flatnonzero(self.filter[(keys >> np.uint64(40)).astype(np.int64)])
@@ -105,24 +111,42 @@ class Walk:
 def index_items(items: list[np.ndarray], repeats: int) -> list[Walk]:
     """Walks over the word hashes of all items, by size of the items."""
     out, most = [], math.inf
-    for least, steps, samples, stride in WALKS:
+    for least, samples, apart, stride, hits in WALKS:
+        steps = samples * apart
         group = [i for i, words in enumerate(items) if least <= len(words) < most]
         most = least
         for seed in range(repeats if group else 0):
-            sampled = np.sort(np.random.default_rng([seed, steps]).choice(steps, samples, replace=False))
+            sampled = np.arange(seed % apart, steps, apart)
             parts = []
             for i in group:
                 starts = np.arange(max(1, len(items[i]) - steps // 2))
-                padded = np.concatenate([items[i], np.zeros(steps + 1, np.uint64)])
+                padded = np.append(items[i], np.arange(1, steps + 2, dtype=np.uint64))
                 parts.append((walk_keys(padded, starts, steps, sampled, seed), np.full(len(starts), i), starts))
             keys, owners, offsets = map(np.concatenate, zip(*parts))
             order = np.argsort(keys)
             known = np.zeros(1 << 24, bool)
             known[(keys >> np.uint64(40)).astype(np.int64)] = True
-            out.append(Walk(steps, sampled, stride, seed, keys[order], owners[order], offsets[order], known))
+            out.append(Walk(steps, sampled, stride, hits, seed, keys[order], owners[order], offsets[order], known))
     return out
 
 
+def likely_places(walks: list[Walk], words: np.ndarray) -> list[tuple[int, int]]:
+    """(item, place) in order, where enough hits of an item lie close together."""
+    if not walks:
+        return []
+    items, places = map(np.concatenate, zip(*(walk.hits(words) for walk in walks)))
+    needed = np.zeros(1 + max(int(walk.items.max()) for walk in walks), np.int64)
+    for walk in walks:
+        needed[walk.items] = walk.least_hits
+    order = np.lexsort((places, items))
+    items, places = items[order], places[order]
+    fresh = np.append(True, (items[1:] != items[:-1]) | (places[1:] > places[:-1] + 3))[: len(items)]
+    group = np.cumsum(fresh) - 1
+    enough = np.bincount(group)[group] >= needed[items] if len(items) else fresh
+    distinct = np.append(True, (items[1:] != items[:-1]) | (places[1:] != places[:-1]))[: len(items)]
+    return list(zip(items[enough & distinct].tolist(), places[enough & distinct].tolist()))
+
+
 def find_items(documents: DataFrame, items: list[tuple[int, str]], most_edits: float = 0.15, repeats: int = 6) -> DataFrame:
     """doc_id, item_id, distance and similarity for each of a bounded list of items that a document holds.
 
@@ -134,30 +158,27 @@ def find_items(documents: DataFrame, items: list[tuple[int, str]], most_edits: f
         hashed = [hashed_words(text.encode())[0] for text in texts]
         distinct = [np.unique(words) for words in hashed]
         walks = index_items(hashed, repeats)
-        gap = np.zeros(1 + max(steps for _, steps, _, _ in WALKS), np.uint64)
+        gap = np.zeros(1 + max(samples * apart for _, samples, apart, _, _ in WALKS), np.uint64)
 
         def portion(ids: list, held: list[bytes]) -> pa.RecordBatch:
             parts = [hashed_words(text) for text in held]
             words = np.concatenate([part for hashes, _, _ in parts for part in (hashes, gap)])
-            first = np.cumsum([0] + [len(hashes) + len(gap) for hashes, _, _ in parts])
-            places = set()
-            for walk in walks:
-                for item, place in zip(*(found.tolist() for found in walk.hits(words))):
-                    places.add((item, place))
+            first = np.cumsum([0] + [len(hashes) + len(gap) for hashes, _, _ in parts]).tolist()
+            places = likely_places(walks, words)
             best: dict[tuple[int, int], int] = {}
-            checked: dict[int, int] = {}
-            for item, place in sorted(places):
+            checked: dict[tuple[int, int], int] = {}
+            for item, place in places:
                 size = len(hashed[item])
                 slack = 2 + size // 5
-                if place - checked.get(item, -slack) < slack // 2:
+                doc = min(bisect.bisect_right(first, max(place, 0) + size // 2), len(parts)) - 1
+                if place - checked.get((doc, item), place - slack) < slack // 2:
                     continue  # the stretch checked last reaches as far
-                doc = int(np.searchsorted(first, max(place, 0) + size // 2, side="right")) - 1
-                hashes, starts, ends = parts[min(doc, len(parts) - 1)]
-                from_word = max(0, place - int(first[doc]) - slack)
-                to_word = min(len(hashes), place - int(first[doc]) + size + slack)
+                hashes, starts, ends = parts[doc]
+                from_word = max(0, place - first[doc] - slack)
+                to_word = min(len(hashes), place - first[doc] + size + slack)
                 if to_word <= from_word or np.isin(distinct[item], hashes[from_word:to_word]).mean() < 0.2:
                     continue
-                checked[item] = place
+                checked[doc, item] = place
                 stretch = plain(held[doc][starts[from_word] : ends[to_word - 1]].decode())
                 distance = least_distance(texts[item], stretch)
                 if distance <= most_edits * len(texts[item]):

@@ -51,7 +51,7 @@ def test_finds_copies_with_edits(spark):
         spark.createDataFrame(docs, "doc_id long, text string, item_id string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
     got = {(r.doc_id, r.item_id) for r in found if r.item_id != 91}
-    assert got <= want and len(want - got) <= 2
+    assert got <= want and len(want - got) <= 2, want - got
     assert sum(r.doc_id == 903 for r in found) == 2 and {r.distance for r in found if r.doc_id in (None, 903)} == {0}
     texts = {d: t for d, t, _ in docs}
     assert all("ka to ri" in plain(texts[r.doc_id]) or r.distance == 1 for r in found if r.item_id == 91)
