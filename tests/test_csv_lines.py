@@ -266,3 +266,24 @@ def test_listing_from_storage_feeds_the_manifest(spark, tmp_path):
     assert readable == keys
     sizes = {r[0]: r[1] for r in listing.collect()}
     assert sizes["2024-04-10/a.csv"] == len(HEADER) + 1 and "2024-04-20.json" in sizes
+
+
+def test_very_long_quoted_line_and_odd_headers(spark):
+    from barsmith.sources.csv_lines import union_files_by_name
+
+    many = '"' + '""' * 200_000 + '"'  # made up: one field of 200,000 quotes
+    rows = [("a.csv", 0, "ISIN,Owner's note,back\\slash"), ("a.csv", 1, f'X,{many},"a,b"'), ("b.csv", 0, 'ISIN;"Time;x"'), ("b.csv", 1, 'Y;"open ; end')]
+    got = {r.source_key: r for r in union_files_by_name(spark.createDataFrame(rows, "source_key string, line_no long, line string")).collect()}
+    note = got["a.csv"]["Owner's note"]
+    assert (len(note), set(note)) == (200_000, {'"'})
+    assert got["a.csv"]["back\\slash"] == "a,b"
+    assert got["b.csv"]["Time;x"] == "open ; end" and got["b.csv"]["Owner's note"] is None
+
+
+def test_number_words_and_suffixes_are_no_prices(spark):
+    from barsmith.sources.csv_lines import csv_scan
+
+    values = ["1.5", "-.5", "1e3", "2.", "1.5d", "1f", "Infinity", "+inf", "0x1p3"]
+    rows = [("a.csv", 0, "ISIN,StartPrice")] + [("a.csv", i + 1, f"X,{v}") for i, v in enumerate(values)]
+    got = csv_scan(spark.createDataFrame(rows, "source_key string, line_no long, line string")).orderBy("line_no").collect()
+    assert [r.StartPrice for r in got] == [1.5, -0.5, 1000.0, 2.0]
