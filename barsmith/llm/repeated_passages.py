@@ -11,8 +11,9 @@ over the parts of the corpus that can repeat at all:
    Only pieces with such an anchor go on.
 3. Equal pieces are merged, keeping the smallest id that has them: a piece is
    a repeat in every other document.
-4. Merged pieces with the same anchor meet in one task, which indexes them and
-   streams them through the index. The match at each position names the first
+4. Merged pieces with the same anchor meet in one task. A piece that is the only
+   one left with its anchor has no other text to be held against. The others
+   are indexed and streamed through the index. The match at each position names the first
    document that has those 50 bytes.
 5. What was found is put back onto the documents.
 
@@ -28,6 +29,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -161,11 +163,18 @@ def find_repeats(merged: DataFrame) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
+        held = [batch for batch in batches if len(batch)]
+        if not held:
             return
-        rows = rows.combine_chunks().sort_by("anchor")
+        rows = pa.Table.from_batches(held).combine_chunks().sort_by("anchor")
         anchor = rows["anchor"].to_numpy()
+        alone = np.append(True, anchor[1:] != anchor[:-1]) & np.append(anchor[1:] != anchor[:-1], True)
+        for batch in rows.filter(pa.array(alone)).drop_columns("piece").to_batches():
+            none = pa.array([[]] * len(batch), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, none], ["anchor", "digest", "first", "repeats"])
+        rows, anchor = rows.filter(pa.array(~alone)).combine_chunks(), anchor[~alone]
+        if not len(anchor):
+            return
         ends = np.cumsum(pc.binary_length(rows["piece"]).to_numpy().astype(np.int64) + 1)
         # Pieces of one anchor stay together; an index covers about two million bytes.
         group = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
@@ -190,6 +199,18 @@ def find_repeats(merged: DataFrame) -> DataFrame:
     return merged.repartition("anchor").mapInArrow(search, "anchor long, digest long, first long, repeats array<int>")
 
 
+@contextmanager
+def _released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of what is written meanwhile do not stay on the executors' disks."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the bytes that stay) of every document."""
     spark = documents.sparkSession
@@ -197,12 +218,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     known = rows.filter("doc_id is not null")
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_pieces(known, common_anchors(known, shards)).write.parquet(path)
-    found = spark.read.parquet(path)
-
+    with _released_shuffles(spark):
+        shared_pieces(known, common_anchors(known, shards)).write.option("compression", "zstd").parquet(f"{path}/pieces")
+    found = spark.read.parquet(f"{path}/pieces")
     merged = found.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.any_value("piece").alias("piece"))
+    with _released_shuffles(spark):
+        find_repeats(merged).write.parquet(f"{path}/repeats")
+
     places = found.select("anchor", "digest", "doc_id", "start", F.octet_length("piece").alias("length"))
-    repeats = places.join(find_repeats(merged), ["anchor", "digest"])
+    repeats = places.join(spark.read.parquet(f"{path}/repeats"), ["anchor", "digest"])
     spans = F.when(F.col("doc_id") > F.col("first"), F.array(F.lit(0), F.col("length"))).otherwise(F.col("repeats"))
     moved = F.transform(spans, lambda at: at + F.col("start"))
     marks = repeats.select("doc_id", moved.alias("spans")).filter("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
