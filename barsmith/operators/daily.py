@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.change import percent_change as percent_change_expr
 from barsmith.functions.rounding import round_half_even
 from barsmith.roles import PREV_CLOSE, SourceRoles, TargetRoles
+from barsmith.session import checkpoint_root
 
 
 def bar_order(src: SourceRoles) -> Column:
@@ -49,7 +50,8 @@ def _attach_daily_price(
     kept: DataFrame, src: SourceRoles, trg: TargetRoles, name: str, pick
 ) -> DataFrame:
     keys = [src.isin, src.date]
-    day = kept.groupBy(*keys).agg(pick(F.col(src.start_price), bar_order(src)).alias(name))
+    checkpoint_root(kept.sparkSession)
+    day = kept.groupBy(*keys).agg(pick(F.col(src.start_price), bar_order(src)).alias(name)).checkpoint()
     out = [*src.tiebreak, src.isin, src.date, name]
     renamed = kept.join(day, keys, "inner").select(*out)
     return renamed.withColumnsRenamed({src.isin: trg.isin, src.date: trg.date})
@@ -58,9 +60,9 @@ def _attach_daily_price(
 def opening_price(kept: DataFrame, src: SourceRoles = SourceRoles(), trg: TargetRoles = TargetRoles()) -> DataFrame:
     """Each complete bar with its instrument's opening price of the day.
 
-    The day's open is aggregated first and joined back on (instrument, day):
-    the join's skew handling splits a hot instrument-day across tasks, which a
-    window over the same keys cannot do.
+    The day's open is aggregated first, checkpointed, and joined back on
+    (instrument, day). With no aggregate between shuffle and join, the join's
+    skew handling can split a hot instrument-day across tasks.
     """
     return _attach_daily_price(kept, src, trg, trg.opening_price, F.min_by)
 

@@ -19,15 +19,17 @@ def _any_null(columns: list[str]) -> Column:
 def validation_reasons(src: SourceRoles = SourceRoles()) -> Column:
     """The names of the checks a bar fails, sorted ascending.
 
-    ``incomplete``: a null among the nine report columns; ``low_above_high``:
-    low above high; ``negative_volume``: volume below zero;
-    ``non_positive_price``: a price at or below zero; ``outside_range``: start
-    or end price outside [low, high]. Only ``incomplete`` looks at nulls; a
-    comparison with a null value does not fail.
+    ``incomplete``: a null or NaN among the nine report columns, as the report
+    drops them; ``low_above_high``: low above high; ``negative_volume``: volume
+    below zero; ``non_positive_price``: a price at or below zero;
+    ``outside_range``: start or end price outside [low, high]. A comparison
+    with a missing value does not fail.
     """
-    lo, hi = F.col(src.min_price), F.col(src.max_price)
-    start, end = F.col(src.start_price), F.col(src.end_price)
-    prices = [start, end, lo, hi]
+    prices = [F.when(~F.isnan(c), F.col(c)) for c in (src.start_price, src.end_price, src.min_price, src.max_price)]
+    start, end, lo, hi = prices
+    missing = _any_null(src.columns)
+    for price in prices:
+        missing = missing | price.isNull()
 
     def fails(cond: Column) -> Column:
         return F.coalesce(cond, F.lit(False))
@@ -37,7 +39,7 @@ def validation_reasons(src: SourceRoles = SourceRoles()) -> Column:
         non_positive = non_positive | fails(p <= 0)
     outside = fails(start < lo) | fails(start > hi) | fails(end < lo) | fails(end > hi)
     checks = [
-        ("incomplete", _any_null(src.columns)),
+        ("incomplete", missing),
         ("low_above_high", fails(lo > hi)),
         ("negative_volume", fails(F.col(src.traded_volume) < 0)),
         ("non_positive_price", non_positive),
@@ -149,3 +151,20 @@ def late_file_arrivals(listing: DataFrame, run_hour: int = 6) -> DataFrame:
         F.col("last_modified").cast("timestamp_ntz").alias("last_modified"),
         F.datediff(F.to_date("last_modified"), F.col("folder_date")).cast("int").alias("days_late"),
     )
+
+
+def file_load_reconciliation(listing: DataFrame, bars: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every object key that is listed or gave rows, with its size, its loaded
+    rows and ``status``: ``not_listed``, ``loaded`` or ``no_rows``.
+
+    A bar row read twice counts once, a CSV header not at all. Repeats are
+    combined per task as bitmaps of line numbers before the shuffle.
+    """
+    place = ["source_key", F.expr("bitmap_bucket_number(line_no)").alias("bucket")]
+    seen = bars.groupBy(*place).agg(F.expr("bitmap_count(bitmap_construct_agg(bitmap_bit_position(line_no)))").alias("rows"))
+    counted = lines.groupBy("source_key").agg(F.count(F.when(F.col("line_no") > 0, 1)).alias("rows"))
+    loaded = seen.select("source_key", "rows").unionByName(counted).groupBy("source_key").agg(F.sum("rows").alias("loaded_rows"))
+    both = listing.select("source_key", "size_bytes", F.lit(True).alias("listed")).join(loaded, "source_key", "full")
+    rows = F.coalesce("loaded_rows", F.lit(0)).cast("bigint")
+    status = F.when(F.col("listed").isNull(), "not_listed").when(rows > 0, "loaded").otherwise("no_rows")
+    return both.select("source_key", "size_bytes", rows.alias("loaded_rows"), status.alias("status"))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.functions.dates import parse_iso_date
+from barsmith.operators.quality import file_load_reconciliation
 from barsmith.plans.ingest import ingest_csv_lines
 from barsmith.plans.report import daily_report
 from barsmith.plans.report_jobs import REPORT_EXTRACT_DATE
 from barsmith.roles import SourceRoles
 from barsmith.session import new_work_dir
 from barsmith.sources import csv_lines
-from barsmith.sources.tables import bar_file_lines, price_bars
+from barsmith.sources.tables import bar_file_lines, price_bars, source_files
 
 SRC = SourceRoles()
 
@@ -65,3 +66,8 @@ def csv_ingest_to_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest_csv_lines(spark, lines, root)
     ingest_csv_lines(spark, lines, root)
     return spark.read.parquet(f"{root}/bars").select(*csv_lines.csv_scan(lines).columns)
+
+
+def file_load_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored files gave rows, which gave none, and which are not listed."""
+    return file_load_reconciliation(source_files(spark, tables_dir), price_bars(spark, tables_dir), bar_file_lines(spark, tables_dir))

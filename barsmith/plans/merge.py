@@ -24,16 +24,24 @@ def upsert_partitions(
     replaces it, other rows of the table stay, new keys are inserted.
 
     Only the partitions the updates touch are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed into the cluster's
+    partition overwrite): their values, few as days are, become literals that
+    prune the scan. The merged rows are checkpointed into the cluster's
     checkpoint folder first, so the write does not read the folders it
-    replaces. Merging the same updates again leaves the table unchanged.
+    replaces. Merging the same updates again leaves the table unchanged; an
+    empty update writes nothing, and a folder without data counts as no table.
     """
     checkpoint_root(spark)
-    if not storage.exists(spark, table_path):
-        updates.write.partitionBy(partition_col).parquet(table_path)
+    updates = updates.checkpoint()
+    touched = [row[0] for row in updates.select(partition_col).distinct().collect()]
+    if not touched:
         return
-    touched = updates.select(partition_col).distinct()
-    current = spark.read.parquet(table_path).join(touched, partition_col, "left_semi")
+    if not any("=" in name for name in storage.list_names(spark, table_path)):
+        updates.write.mode("append").partitionBy(partition_col).parquet(table_path)
+        return
+    stored = spark.read.parquet(table_path)
+    days = F.col(partition_col)
+    wanted = days.isin([value for value in touched if value is not None])
+    current = stored.where(wanted | days.isNull() if None in touched else wanted)
     kept = current.join(updates.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
     (

@@ -325,3 +325,5 @@ _BOTH_VENUES = f"(SELECT {_BAR_COLS} FROM price_bars UNION ALL SELECT * FROM {_C
 CSV_DAILY_REPORT_SQL = report_sql("2024-03-04", source=_CSV_BARS)
 
 COMBINED_VENUE_REPORT_SQL = report_sql("2024-03-04", source=_BOTH_VENUES)
+
+LEDGER_HEADER_ONLY_SQL = report_sql("2024-03-04", filed_between("2024-03-03", "2024-05-31"))

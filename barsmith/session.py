@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "barsmith") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "barsmith") -> SparkSession:
     """A session tuned for the report jobs.
 
     Adaptive execution re-plans joins from runtime sizes (a side becomes a
@@ -18,29 +19,38 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     shuffle partitions and splits skewed ones. The session time zone is UTC so
     date and timestamp text round-trips the same on every executor.
     """
-    spark = (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def check_local(master: str) -> None:
+    """Refuse to go on without a shared folder unless everything runs in one process."""
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session, as in tests) a fresh local
-    folder is created and registered, so later calls see the same root.
+    When the setting is absent in a local session, as in tests, a fresh local
+    folder is created and registered, so later calls see the same root. On a
+    cluster its executors could not share such a folder, so the setting is needed.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        check_local(spark.sparkContext.master)
         root = tempfile.mkdtemp(prefix="barsmith-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)

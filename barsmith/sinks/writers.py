@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barsmith.functions.dates import SNAPSHOT_FORMAT, as_datetime
+from barsmith.operators.daily import report_order
 from barsmith.roles import PUBLISHED_CHANGE_NAME, TargetRoles, report_schema
 from barsmith.sinks import storage
 
@@ -103,7 +104,7 @@ def publish_report(
     fmt: str = "parquet",
     trg: TargetRoles = TargetRoles(),
 ) -> tuple[str | None, int]:
-    """Publish the report as a new dataset stamped with the run time.
+    """Publish the report, in report order, as a new dataset stamped with the run time.
 
     Earlier snapshots stay in place. An existing name fails before anything is
     written. Returns (target or None when the report is empty, rows written).
@@ -111,7 +112,7 @@ def publish_report(
     target = snapshot_target(prefix, run_time, fmt)
     if storage.exists(spark, target):
         raise FileExistsError(f"snapshot {target} already exists")
-    rows = write_if_rows(published(report, trg), target, fmt, mode="errorifexists")
+    rows = write_if_rows(published(report_order(report, trg), trg), target, fmt, mode="errorifexists")
     return (target if rows else None), rows
 
 

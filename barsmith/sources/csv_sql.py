@@ -107,3 +107,11 @@ SELECT f.source_key, CASE WHEN coalesce(c.n, 0) = 0 THEN 'header_only' ELSE 'all
 FROM files f LEFT JOIN counts c USING (source_key) LEFT JOIN valued v USING (source_key)
 WHERE coalesce(c.n, 0) = 0 OR v.source_key IS NULL"""
 
+FILE_LOAD_RECONCILIATION_SQL = """WITH loaded AS (
+    SELECT source_key, count(*) AS n FROM (SELECT DISTINCT source_key, line_no FROM price_bars) GROUP BY 1
+    UNION ALL SELECT source_key, count(*) FILTER (line_no > 0) FROM bar_file_lines GROUP BY 1),
+keys AS (SELECT source_key FROM source_files UNION SELECT source_key FROM loaded)
+SELECT k.source_key, f.size_bytes, CAST(coalesce(l.n, 0) AS BIGINT) AS loaded_rows,
+       CASE WHEN f.source_key IS NULL THEN 'not_listed' WHEN l.n > 0 THEN 'loaded' ELSE 'no_rows' END AS status
+FROM keys k LEFT JOIN source_files f USING (source_key)
+LEFT JOIN (SELECT source_key, sum(n) AS n FROM loaded GROUP BY 1) l USING (source_key)"""

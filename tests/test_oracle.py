@@ -56,6 +56,7 @@ CASES = [
     (C.csv_daily_report_job, RS.CSV_DAILY_REPORT_SQL, False),
     (C.combined_venue_report_job, RS.COMBINED_VENUE_REPORT_SQL, False),
     (C.csv_ingest_to_bars_job, CS.CSV_SCAN_SQL, False),
+    (C.file_load_reconciliation_job, CS.FILE_LOAD_RECONCILIATION_SQL, False),
     (L.calendar_spine_job, LS.CALENDAR_SPINE_SQL, False),
     (L.processed_dates_job, LS.PROCESSED_DATES_SQL, False),
     (L.missing_dates_job, LS.MISSING_DATES_SQL, False),
