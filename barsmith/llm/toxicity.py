@@ -152,7 +152,7 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = 4000) -> Tox
 class _Scorer:
     """Scores texts with a model; ``max_words`` bounds how many distinct words it remembers."""
 
-    def __init__(self, model: ToxicityModel, max_words: int = 1_000_000) -> None:
+    def __init__(self, model: ToxicityModel, max_words: int = 300_000) -> None:
         self.model, self.max_words = model, max_words
         self._forget()
 
@@ -164,8 +164,11 @@ class _Scorer:
         if len(self.words) > self.max_words:
             self._forget()
         parts = [self.words.rows(text) for text in pc.fill_null(texts, "").to_pylist()]
-        self.value = np.concatenate([self.value, self.model.values(self.words.features)])
-        self.ends = np.concatenate([self.ends, np.array(self.words.ends, bool)])
+        if len(self.words) > len(self.value):
+            room = np.zeros(len(self.words))
+            self.value, self.ends = np.concatenate([self.value, room]), np.concatenate([self.ends, room > 0])
+        new = slice(len(self.words) - len(self.words.ends), len(self.words))
+        self.value[new], self.ends[new] = self.model.values(self.words.features), self.words.ends
         self.words.features, self.words.ends = [], []
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         mass, worst = np.full(len(parts), _softplus(np.array(self.model.bias))), np.full(len(parts), -1)
@@ -180,12 +183,19 @@ class _Scorer:
         return -np.expm1(-mass), worst
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts and new words are held at once."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score and worst_sentence (its position from 0, null without text) of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
-        for batch in batches:
+        for batch in _small(batches):
             scores, worst = scorer(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores), pa.array(worst, pa.int64(), mask=worst < 0)],
@@ -201,7 +211,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
-        for batch in batches:
+        for batch in _small(batches):
             yield batch.filter(pa.array(scorer(batch.column("text"))[0] < threshold))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -57,7 +57,7 @@ class _ByteSymbols(dict):
 class WordEncoder:
     """Encodes batches of texts; ``max_words`` and ``max_ids`` bound what it remembers."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000, max_ids: int = 8_000_000) -> None:
+    def __init__(self, path: str, max_words: int = 400_000, max_ids: int = 4_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
