@@ -3,14 +3,15 @@
 1. Every text becomes a set of hashed five-word shingles. Under each of P
    random permutations both the smallest and the largest value are kept, which
    gives 2P signature values for P hash evaluations per shingle. Bands of
-   ``rows`` values are the bucket keys. With 36 bands of 7, two sets of
-   similarity 0.85 miss each other with a chance of about one in a million.
+   ``rows`` values are the bucket keys. There are so many bands that two sets
+   of the required similarity miss each other with a chance of one in a million
+   at most: 36 bands of 7 for 0.85, 46 bands of 6 for 0.80.
 2. Equal sets are one class from here on, named by their smallest id.
 3. Classes that share a bucket form families (connected components over each
    bucket's smallest member), so no bucket is expanded into pairs.
 4. Within a family, links are confirmed on the full sets. Linked sets differ in
-   size by a factor of at most 1 / 0.85, so classes meet only within cells of
-   neighbouring sizes. Large cells are dealt into blocks, and every pair of
+   size by a factor of at most 1 / similarity, so classes meet only within cells
+   of neighbouring sizes. Large cells are dealt into blocks, and every pair of
    blocks is a task of bounded size. A task returns a spanning forest of the
    links it finds, never all pairs.
 5. Components of the confirmed links are the groups.
@@ -37,7 +38,13 @@ from barsmith.llm.shingles import mix, shingle_set
 from barsmith.session import new_work_dir
 from barsmith.sources.tables import read_table
 
-SIMILARITY = 85  # percent
+MISSED = 1e-6
+
+
+def bands_needed(similarity: int, rows: int) -> int:
+    """Bands of ``rows`` values that miss a pair of this similarity (percent) with a chance of at most ``MISSED``."""
+    bands = math.ceil(math.log(MISSED) / math.log1p(-((similarity / 100) ** rows)))
+    return bands + bands * rows % 2
 
 
 def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -76,7 +83,7 @@ def sketch(documents: DataFrame, bands: int, rows: int) -> DataFrame:
     return columns.mapInArrow(sketches, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def linked_forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def linked_forest(ids: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
     """Links between sets of the required similarity, as many as connect them."""
     sizes = np.array([len(s) for s in sets], np.int64)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -93,7 +100,7 @@ def linked_forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
         shared += has @ has.T
     together = shared.astype(np.int64)
     union = sizes[:, None] + sizes[None, :] - together
-    linked = 100 * together >= SIMILARITY * union
+    linked = 100 * together >= similarity * union
     out, waiting = [], np.ones(len(sets), bool)
     for root in range(len(sets)):
         stack = [root] if waiting[root] else []
@@ -107,13 +114,13 @@ def linked_forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
     return out
 
 
-def confirmed_links(documents: DataFrame, families: DataFrame, block: int) -> DataFrame:
+def confirmed_links(documents: DataFrame, families: DataFrame, similarity: int, block: int) -> DataFrame:
     """Links (a, b) between members of each family (node, component), confirmed on the full sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(text) for text in batch.column("text").to_pylist()]
-            sizes = [int(math.log(len(s)) / -math.log(SIMILARITY / 100 - 1e-9)) for s in found]
+            sizes = [int(math.log(len(s)) / -math.log(similarity / 100 - 1e-9)) for s in found]
             data = pa.array([s.tobytes() for s in found], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int32()), data], ["component", "node", "size", "shingles"])
 
@@ -129,22 +136,22 @@ def confirmed_links(documents: DataFrame, families: DataFrame, block: int) -> Da
     tasks = dealt.select("component", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        found = linked_forest(rows["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in rows["shingles"]])
+        found = linked_forest(rows["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in rows["shingles"]], similarity)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return tasks.groupBy("component", "cell", "i", "j").applyInPandas(links, "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame, bands: int = 36, rows: int = 7, block: int = 256) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, similarity: int = 85, rows: int = 7, block: int = 256) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
     Documents are linked if their shingle sets have a similarity of at least
-    0.85; component_id is the smallest id that links lead to, and the document
+    ``similarity`` percent; component_id is the smallest id that links lead to, and the document
     of that id is the one kept.
     """
     spark = documents.sparkSession
     path = new_work_dir(spark, "near-duplicates")
-    sketch(documents, bands, rows).write.parquet(path)
+    sketch(documents, bands_needed(similarity, rows), rows).write.parquet(path)
     sketches = spark.read.parquet(path)
 
     classes = sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
@@ -152,7 +159,7 @@ def near_duplicate_groups(documents: DataFrame, bands: int = 36, rows: int = 7,
     keys = first.select("node", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).filter("top > hub")
     near = keys.join(hubs, "key").filter("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(confirmed_links(documents.select("doc_id", "text"), connected_components(near), block))
+    groups = connected_components(confirmed_links(documents.select("doc_id", "text"), connected_components(near), similarity, block))
 
     named = classes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     joined = sketches.drop("bands").join(named, "set_key", "left")

@@ -34,8 +34,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group; equal rows stay once."""
-    copies = near_duplicate_groups(docs).filter("not kept").select("doc_id")
+    """The document with the smallest id of every group of similarity 0.80 or more; equal rows stay once."""
+    copies = near_duplicate_groups(docs, similarity=80, rows=6).filter("not kept").select("doc_id")
     kept = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
     return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 

@@ -35,3 +35,10 @@ def test_odd_rows(spark, tmp_path, data_root):
             spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
         got = corpus_pipeline.run(spark, str(folder)).collect()
         assert sorted(r.doc_id for r in got if r.doc_id) == ([1, 2] if data else []) and len(got) == (3 if data else 0)
+
+
+def test_near_copies_from_a_similarity_of_four_fifths_go(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles; a changed word spoils five, so the copies share 90 of 110 and 85 of 115
+    texts = [words, ["x" if i in (30, 60) else w for i, w in enumerate(words)], ["y" if i in (20, 50, 80) else w for i, w in enumerate(words)]]
+    docs = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]

@@ -15,7 +15,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute(rows):
+def brute(rows, limit):
     sets = {i: shingles(t) for i, t in rows if i is not None}
     root = {i: i for i in sets}
 
@@ -28,7 +28,7 @@ def brute(rows):
     for n, a in enumerate(names):
         for b in names[n + 1 :]:
             x, y = sets[a], sets[b]
-            if x and y and min(len(x), len(y)) >= 0.85 * max(len(x), len(y)) and 100 * len(x & y) >= 85 * len(x | y):
+            if x and y and 100 * len(x & y) >= limit * len(x | y):
                 a1, b1 = sorted((find(a), find(b)))
                 root[b1] = a1
     return {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
@@ -53,12 +53,12 @@ def made_up(seed=3):
     return rows
 
 
-@pytest.mark.parametrize("block", [6, 256])
-def test_groups_equal_comparing_all_pairs(spark, block):
+@pytest.mark.parametrize("block, limit", [(6, {}), (256, {}), (6, {"similarity": 80, "rows": 6})])
+def test_groups_equal_comparing_all_pairs(spark, block, limit):
     rows = made_up()
     df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string").repartition(4)
-    got = near_duplicate_groups(df, block=block).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got if r.doc_id is not None} == brute(rows)
+    got = near_duplicate_groups(df, block=block, **limit).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got if r.doc_id is not None} == brute(rows, limit.get("similarity", 85))
     assert len(got) == len(rows) and [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
