@@ -1,20 +1,18 @@
 """Benchmark items that occur in documents, also with typing errors or changed words.
 
-Copies with edits do not line up: after an inserted word everything is shifted.
-The CGK embedding undoes that. It walks over a window of words and writes down
-the word it stands on; a random bit of the step and that word decides whether
-it moves on. Two copies walk in step again soon after an edit, so a small edit
-distance becomes a small Hamming distance between what they wrote down.
-
-For each of ``repeats`` random walks, a few of its steps are sampled (bit
-sampling), and the words written there are a window's bucket key; after a
-sampled step the walk always moves on, so no word counts twice. All windows
-of the items are indexed, and those at every second word of the documents are
-looked up. A copied item covers many of them, so two hits at about the same
-place are asked for. Items of fewer than 14 words are looked up at every word
-with shorter walks, and one hit is enough. Every such place is confirmed by the exact
-edit distance between the item and the best matching stretch of the document,
-in characters, in lower case and with white space reduced to one space.
+An item counts as held if at most ``most_edits`` of its characters are edited.
+None is missed:
+
+1. Each item is cut into pieces of six characters that do not overlap (five or
+   fewer if the item is short). An edit spoils at most one piece, so a copy of an
+   item of p pieces with k edits still has p - k of them. Item and copy drift
+   apart by one character an edit at most, so these pieces point to places for
+   the item's first character that lie within k characters of each other.
+2. Every run of as many characters in the documents is looked up among the
+   pieces. Sorting the hits by item and place shows where enough lie together.
+3. There, if enough runs of four characters agree as well, the exact edit distance between the item and the best matching stretch
+   of the document decides, in characters, in lower case and with white space
+   reduced to one space.
 
 Tasks hold the items, so these are taken in portions of ``portion_chars``.
 
@@ -36,12 +34,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.shingles import hashed_words, mix
+from barsmith.llm.shingles import PLACES
 from barsmith.sources.tables import read_table
 
 FOUND = "doc_id long, item_id long, distance int, similarity double"
-# Least words of an item, sampled steps, steps between them, distance between looked-up windows, hits that call for a look.
-WALKS = [(14, 3, 3, 2, 2), (6, 3, 2, 1, 1), (3, 2, 1, 1, 1)]
+PIECE, SPARE = 6, 3  # characters of a piece, and pieces besides one an edit that an item needs for this length
+PORTION = 1 << 20  # characters of documents that are looked at together
+MOST_HITS = 8 << 20
+SHIFT = 1 << 31
 
 
 def plain(text: str) -> str:
@@ -69,138 +69,142 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, steps: int, sampled: np.ndarray, seed: int) -> np.ndarray:
-    """Bucket keys of the windows at ``starts``: the words a random walk stands on at the sampled steps."""
-    coins = mix(words ^ np.uint64(seed + 1))
-    at, keys = starts.copy(), np.full(len(starts), seed, np.uint64)
-    for step in range(int(sampled[-1]) + 1):
-        if step in sampled:
-            keys = (keys ^ words[at]) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(29)
-            at += 1
-        else:
-            at += (coins[at] >> np.uint64(step) & np.uint64(1)).astype(at.dtype)
-    return keys
+def runs(text: str) -> list[str]:
+    """All runs of four characters."""
+    return [text[i : i + 4] for i in range(len(text) - 3)]
 
 
-@dataclass(frozen=True)
-class Walk:
-    """One random walk with the sorted bucket keys of all item windows."""
-
-    steps: int
-    sampled: np.ndarray
-    stride: int
-    least_hits: int
-    seed: int
-    keys: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
-    filter: np.ndarray
-
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item, place its first word would have) of the windows that share keys with an item's."""
-        starts = np.arange(0, len(words) - self.steps, self.stride)
-        keys = walk_keys(words, starts, self.steps, self.sampled, self.seed)
-        maybe = np.flatnonzero(self.filter[(keys >> np.uint64(40)).astype(np.int64)])
-        low, high = (np.searchsorted(self.keys, keys[maybe], side) for side in ("left", "right"))
-        count = high - low
-        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
-        return self.items[entry], np.repeat(starts[maybe], count) - self.offsets[entry]
-
-
-def index_items(items: list[np.ndarray], repeats: int) -> list[Walk]:
-    """Walks over the word hashes of all items, by size of the items."""
-    out, most = [], math.inf
-    for least, samples, apart, stride, hits in WALKS:
-        steps = samples * apart
-        group = [i for i, words in enumerate(items) if least <= len(words) < most]
-        most = least
-        for seed in range(repeats if group else 0):
-            sampled = np.arange(seed % apart, steps, apart)
-            parts = []
-            for i in group:
-                starts = np.arange(max(1, len(items[i]) - steps // 2))
-                padded = np.append(items[i], np.arange(1, steps + 2, dtype=np.uint64))
-                parts.append((walk_keys(padded, starts, steps, sampled, seed), np.full(len(starts), i), starts))
-            keys, owners, offsets = map(np.concatenate, zip(*parts))
-            order = np.argsort(keys)
-            known = np.zeros(1 << 24, bool)
-            known[(keys >> np.uint64(40)).astype(np.int64)] = True
-            out.append(Walk(steps, sampled, stride, hits, seed, keys[order], owners[order], offsets[order], known))
-    return out
+def may_hold(item_runs: list[str], text: str, edits: int) -> bool:
+    """Whether ``text`` has as many of the item's runs as so many edits leave; each spoils four."""
+    return sum(map(set(runs(text)).__contains__, item_runs)) >= len(item_runs) - 4 * edits
+
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
-def likely_places(walks: list[Walk], words: np.ndarray) -> list[tuple[int, int]]:
-    """(item, place) in order, where enough hits of an item lie close together."""
-    if not walks:
-        return []
-    items, places = map(np.concatenate, zip(*(walk.hits(words) for walk in walks)))
-    needed = np.zeros(1 + max(int(walk.items.max()) for walk in walks), np.int64)
-    for walk in walks:
-        needed[walk.items] = walk.least_hits
-    order = np.lexsort((places, items))
-    items, places = items[order], places[order]
-    fresh = np.append(True, (items[1:] != items[:-1]) | (places[1:] > places[:-1] + 3))[: len(items)]
-    group = np.cumsum(fresh) - 1
-    enough = np.bincount(group)[group] >= needed[items] if len(items) else fresh
-    distinct = np.append(True, (items[1:] != items[:-1]) | (places[1:] != places[:-1]))[: len(items)]
-    return list(zip(items[enough & distinct].tolist(), places[enough & distinct].tolist()))
 
+def slots(codes: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """A hash of ``bits`` bits for every run of ``length`` characters."""
+    count = max(0, len(codes) - length + 1)
+    total = np.zeros(count, np.uint64)
+    for i in range(length):
+        total += codes[i : i + count] * PLACES[i]
+    return (total >> np.uint64(64 - bits)).astype(np.int64)
 
-def find_items(documents: DataFrame, items: list[tuple[int, str]], most_edits: float = 0.15, repeats: int = 6) -> DataFrame:
-    """doc_id, item_id, distance and similarity for each of a bounded list of items that a document holds.
 
-    An item counts as held if at most ``most_edits`` of its characters are edited.
+@dataclass(frozen=True)
+class Pieces:
+    """All pieces of one length, ordered by hash: those of slot s stand from ``first[s]`` to ``first[s + 1]``.
+
+    A key plus the place of a hit is the item (upper half) and the place of its first character plus ``SHIFT``.
     """
+
+    length: int
+    bits: int
+    known: np.ndarray
+    first: np.ndarray
+    keys: np.ndarray
+    edits: np.ndarray
+    needed: np.ndarray
+
+    def places(self, codes: np.ndarray, most_hits: float) -> list[tuple[int, int, int]] | None:
+        """(item, least and greatest place of its first character) wherever enough of its pieces lie together.
+
+        None if ``codes`` has more than ``most_hits`` hits.
+        """
+        slot = slots(codes, self.length, self.bits)
+        at = np.flatnonzero(self.known[slot])
+        low = self.first[slot[at]]
+        count = self.first[slot[at] + 1] - low
+        ends = np.cumsum(count)
+        if not len(at) or ends[-1] > most_hits:
+            return None if len(at) else []
+        entry = np.repeat(low - ends + count, count) + np.arange(ends[-1])
+        hits = np.sort(self.keys[entry] + np.repeat(at, count))
+        needed = self.needed[hits >> 32]
+        last = np.arange(len(hits)) + needed - 1
+        begin = np.flatnonzero(last < len(hits))
+        last = last[begin]
+        begin, last = hits[begin], hits[last]
+        close = last - begin <= self.edits[begin >> 32]
+        begin, last = begin[close], last[close]
+        apart = np.append(True, begin[1:] > last[:-1] + self.edits[begin[1:] >> 32])[: len(begin)]
+        heads = np.flatnonzero(apart)
+        tails = np.append(heads[1:], len(begin))[: len(heads)] - 1
+        return [(a >> 32, (a & 0xFFFFFFFF) - SHIFT, (b & 0xFFFFFFFF) - SHIFT) for a, b in zip(begin[heads].tolist(), last[tails].tolist())]
+
+
+def index_items(texts: list[str], most_edits: float) -> list[Pieces]:
+    """The pieces of all items, by length."""
+    sizes = np.array([len(text) for text in texts], np.int64)
+    edits = np.array([int(most_edits * size) for size in sizes], np.int64)
+    lengths = np.where(sizes >= PIECE * (edits + SPARE), PIECE, np.minimum(PIECE - 1, sizes // (edits + 1)))
+    searched = np.array([len(text.split()) > 2 for text in texts], bool)
+    out = []
+    for length in np.unique(lengths[searched]).tolist():
+        group = np.flatnonzero(searched & (lengths == length))
+        bits = max(20, int(sizes[group].sum()).bit_length())
+        offsets = [np.arange(0, sizes[i] - length + 1, length) for i in group]
+        slot = np.concatenate([slots(code_points(texts[i]), length, bits)[own] for i, own in zip(group, offsets)])
+        order = np.argsort(slot, kind="stable")
+        first = np.append(0, np.cumsum(np.bincount(slot, minlength=1 << bits)))
+        items = np.repeat(group, [len(own) for own in offsets])
+        keys = (items << 32) + SHIFT - np.concatenate(offsets)
+        out.append(Pieces(length, bits, np.diff(first) > 0, first, keys[order], edits, sizes // length - edits))
+    return out
+
+
+def find_items(documents: DataFrame, items: list[tuple[int, str]], most_edits: float = 0.15) -> DataFrame:
+    """doc_id, item_id, distance and similarity for each of a bounded list of items that a document holds."""
     texts = [plain(text) for _, text in items]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = [hashed_words(text.encode())[0] for text in texts]
-        distinct = [np.unique(words) for words in hashed]
-        walks = index_items(hashed, repeats)
-        gap = np.zeros(1 + max(samples * apart for _, samples, apart, _, _ in WALKS), np.uint64)
-
-        def portion(ids: list, held: list[bytes]) -> pa.RecordBatch:
-            parts = [hashed_words(text) for text in held]
-            words = np.concatenate([part for hashes, _, _ in parts for part in (hashes, gap)])
-            first = np.cumsum([0] + [len(hashes) + len(gap) for hashes, _, _ in parts]).tolist()
-            places = likely_places(walks, words)
+        index = index_items(texts, most_edits)
+        item_runs = [runs(text) for text in texts]
+        overlap = 2 * max(map(len, texts), default=0)
+
+        def look(held: list[tuple[int, str]], best: dict[tuple[int, int], int], pieces: Pieces) -> None:
+            """Note the smallest distance of each (row, item) in ``held``, a list of rows and texts."""
+            codes = code_points("\0".join(text for _, text in held))
+            found = pieces.places(codes, MOST_HITS if len(held) > 1 or len(codes) > 4 * overlap else math.inf)
+            if found is None:
+                row, text = held[0]
+                middle = len(held) // 2 or len(text) // 2
+                halves = (held[:middle], held[middle:]) if len(held) > 1 else ([(row, text[: middle + overlap])], [(row, text[middle:])])
+                for half in halves:
+                    look(half, best, pieces)
+                return
+            starts = np.cumsum([0] + [len(text) + 1 for _, text in held]).tolist()
+            for item, least, most in found:
+                size, edits = len(texts[item]), int(pieces.edits[item])
+                begin, end = max(0, least - edits), most + size + 2 * edits
+                for number in range(bisect.bisect_right(starts, begin) - 1, min(bisect.bisect_left(starts, end), len(held))):
+                    row, text = held[number]
+                    stretch = text[max(0, begin - starts[number]) : end - starts[number]]
+                    if may_hold(item_runs[item], stretch, edits):
+                        distance = least_distance(texts[item], stretch)
+                        if distance <= edits:
+                            best[row, item] = min(distance, best.get((row, item), distance))
+
+        for batch in batches:
             best: dict[tuple[int, int], int] = {}
-            checked: dict[tuple[int, int], int] = {}
-            for item, place in places:
-                size = len(hashed[item])
-                slack = 2 + size // 5
-                doc = min(bisect.bisect_right(first, max(place, 0) + size // 2), len(parts)) - 1
-                if place - checked.get((doc, item), place - slack) < slack // 2:
-                    continue  # the stretch checked last reaches as far
-                hashes, starts, ends = parts[doc]
-                from_word = max(0, place - first[doc] - slack)
-                to_word = min(len(hashes), place - first[doc] + size + slack)
-                if to_word <= from_word or np.isin(distinct[item], hashes[from_word:to_word]).mean() < 0.2:
-                    continue
-                checked[doc, item] = place
-                stretch = plain(held[doc][starts[from_word] : ends[to_word - 1]].decode())
-                distance = least_distance(texts[item], stretch)
-                if distance <= most_edits * len(texts[item]):
-                    best[doc, item] = min(distance, best.get((doc, item), distance))
-            rows = [(ids[doc], items[item][0], distance, 1 - distance / len(texts[item])) for (doc, item), distance in best.items()]
-            return pa.RecordBatch.from_arrays(
+            held, size = [], 0
+            for row, text in enumerate(batch.column("text").to_pylist() + [None]):
+                text = plain(text or "")
+                for start in range(0, len(text), PORTION):
+                    held.append((row, text[start : start + PORTION + overlap]))
+                    size += len(held[-1][1])
+                if held and (size >= PORTION or row == len(batch)):
+                    for pieces in index:
+                        look(held, best, pieces)
+                    held, size = [], 0
+            ids = batch.column("doc_id").to_pylist()
+            rows = [(ids[row], items[item][0], distance, 1 - distance / len(texts[item])) for (row, item), distance in best.items()]
+            yield pa.RecordBatch.from_arrays(
                 [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.float64()))],
                 ["doc_id", "item_id", "distance", "similarity"],
             )
 
-        for batch in batches:
-            ids, held, size = [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids.append(doc_id)
-                held.append((text or "").lower().encode())
-                size += len(held[-1])
-                if size > 1 << 20:
-                    yield portion(ids, held)
-                    ids, held, size = [], [], 0
-            if ids:
-                yield portion(ids, held)
-
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, FOUND)
 
 

@@ -51,12 +51,36 @@ def test_finds_copies_with_edits(spark):
         spark.createDataFrame(docs, "doc_id long, text string, item_id string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
     got = {(r.doc_id, r.item_id) for r in found if r.item_id != 91}
-    assert got <= want and len(want - got) <= 2, want - got
+    assert got == want, want ^ got
     assert sum(r.doc_id == 903 for r in found) == 2 and {r.distance for r in found if r.doc_id in (None, 903)} == {0}
     texts = {d: t for d, t, _ in docs}
     assert all("ka to ri" in plain(texts[r.doc_id]) or r.distance == 1 for r in found if r.item_id == 91)
 
 
+@pytest.mark.parametrize("percent", [10, 15])
+def test_misses_no_copy_within_the_allowed_edits(spark, percent):
+    rng = random.Random(percent)
+    items = [(i, made_up(rng, rng.choice([3, 5, 9, 20, 60]))) for i in range(200)]
+    docs = []
+    for i, item in items:
+        copy = list(item)
+        for spot in rng.sample(range(len(copy)), len(copy) * percent // 100):  # corrupted on purpose
+            copy[spot] = rng.choice(["", "z", copy[spot] + "q"])
+        docs.append((i, f"{made_up(rng, 50)} ({''.join(copy)}) {made_up(rng, 50)}"))
+    docs.append((900, " ".join(map(str, range(200_000)))[: (1 << 20) - 20] + docs[7][1]))
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = {(r.doc_id, r.item_id) for r in found}
+    assert {(i, i) for i, _ in items} | {(900, 7)} <= got
+    texts = dict(docs)
+    assert all(r.distance == least_distance(plain(dict(items)[r.item_id]), plain(texts[r.doc_id])) for r in found if r.doc_id < 900)
+
+
+def test_very_many_hits_are_looked_at_in_parts(spark):
+    docs = spark.createDataFrame([(1, "ab " * 30_000 + "ab ab cd"), (2, "ab cd")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, "ab " * (40 + i) + "cd") for i in range(20)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.distance) for r in benchmark_leaks(docs, items).collect()} == {(1, i, 0) for i in range(20)}
+
+
 def test_empty_tables(spark):
     none, one = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "a b c d e f g")], "doc_id long, text string")
