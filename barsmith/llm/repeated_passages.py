@@ -15,7 +15,10 @@ over the parts of the corpus that can repeat at all:
    one left with its anchor has no other text to be held against. The others
    are indexed and streamed through the index. The match at each position names the first
    document that has those 50 bytes.
-5. What was found is put back onto the documents.
+5. An anchor at the edge of a very common passage has a different piece in every
+   document, too many for one task. Those pieces are taken apart into their
+   strings of 50 bytes, and a grouped minimum names the first document of each.
+6. What was found is put back onto the documents.
 
 No step holds more than a bounded part of the corpus, and copies of a very
 common passage are merged before they are shuffled.
@@ -199,6 +202,18 @@ def find_repeats(merged: DataFrame) -> DataFrame:
     return merged.repartition("anchor").mapInArrow(search, "anchor long, digest long, first long, repeats array<int>")
 
 
+def find_crowded_repeats(merged: DataFrame, path: str) -> DataFrame:
+    """The same as ``find_repeats``, string by string, so that no task needs all pieces of an anchor; ``path`` takes the strings."""
+    starts = F.sequence(F.lit(0), F.octet_length("piece") - WIDTH)
+    strings = merged.select("*", F.explode(starts).alias("at")).withColumn("string", F.expr(f"substring(piece, at + 1, {WIDTH})"))
+    strings.drop("piece").write.option("compression", "zstd").parquet(path)
+    strings = merged.sparkSession.read.parquet(path)
+    earliest = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("most")).filter("least < most")
+    span = F.when(F.col("first") > F.col("least"), F.array(F.col("at"), F.col("at") + WIDTH))
+    marked = strings.join(earliest, "string", "left").groupBy("anchor", "digest")
+    return marked.agg(F.min("first").alias("first"), F.flatten(F.collect_list(span)).alias("repeats"))
+
+
 @contextmanager
 def _released_shuffles(spark: SparkSession) -> Iterator[None]:
     """Shuffle files of what is written meanwhile do not stay on the executors' disks."""
@@ -211,8 +226,11 @@ def _released_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the bytes that stay) of every document."""
+def remove_repeats(documents: DataFrame, crowd: int = 2 * PORTION) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept (the bytes that stay) of every document.
+
+    Pieces of one anchor are indexed together if they have at most ``crowd`` bytes.
+    """
     spark = documents.sparkSession
     path = new_work_dir(spark, "repeated-passages")
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -221,9 +239,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     with _released_shuffles(spark):
         shared_pieces(known, common_anchors(known, shards)).write.option("compression", "zstd").parquet(f"{path}/pieces")
     found = spark.read.parquet(f"{path}/pieces")
-    merged = found.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.any_value("piece").alias("piece"))
     with _released_shuffles(spark):
-        find_repeats(merged).write.parquet(f"{path}/repeats")
+        sizes = found.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("size"))
+        sizes.filter(F.col("size") > crowd).select("anchor").write.parquet(f"{path}/crowded")
+    # One row for every ``crowd`` bytes of pieces at most.
+    crowded = F.broadcast(spark.read.parquet(f"{path}/crowded"))
+
+    def merged(kind: str) -> DataFrame:
+        own = found.join(crowded, "anchor", kind)
+        return own.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.any_value("piece").alias("piece"))
+
+    with _released_shuffles(spark):
+        find_repeats(merged("left_anti")).write.parquet(f"{path}/repeats")
+        if not crowded.isEmpty():
+            find_crowded_repeats(merged("left_semi"), f"{path}/strings").write.mode("append").parquet(f"{path}/repeats")
 
     places = found.select("anchor", "digest", "doc_id", "start", F.octet_length("piece").alias("length"))
     repeats = places.join(spark.read.parquet(f"{path}/repeats"), ["anchor", "digest"])

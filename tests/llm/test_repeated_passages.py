@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from barsmith.llm.repeated_passages import documents_without_repeats, remove_repeats
 from barsmith.llm.run_index import RunIndex
@@ -41,7 +42,8 @@ def test_index_names_the_first_owner():
                 assert found[start + i] == next(n for n, other in enumerate(strings) if s[i : i + width] in other)
 
 
-def test_removes_what_comparing_all_strings_removes(spark):
+@pytest.mark.parametrize("bound", [{}, {"crowd": 3000}, {"crowd": 0}])
+def test_removes_what_comparing_all_strings_removes(spark, bound):
     rng = random.Random(4)
     words = ["ab", "Cä", "the", "x", "ing", "ou", "ñ"]
     passages = [" ".join(rng.choices(words, k=60)) for _ in range(12)]
@@ -55,7 +57,7 @@ def test_removes_what_comparing_all_strings_removes(spark):
         rows.append((n, text))
     rng.shuffle(rows)
     df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, kept string").repartition(5)
-    got = remove_repeats(df).collect()
+    got = remove_repeats(df, **bound).collect()
     assert sorted((tuple(r)[:5] for r in got), key=repr) == brute(rows)
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
