@@ -42,3 +42,10 @@ def test_near_copies_from_a_similarity_of_four_fifths_go(spark):
     texts = [words, ["x" if i in (30, 60) else w for i, w in enumerate(words)], ["y" if i in (20, 50, 80) else w for i, w in enumerate(words)]]
     docs = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
+def test_documents_without_an_id_go_if_they_hold_an_item(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").first().text
+    docs = spark.createDataFrame([(None, f"Before. {item} After."), (None, "Clean."), (1, item), (2, None)], "doc_id long, text string")
+    assert {tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, tables).collect()} == {(None, "Clean."), (2, None)}
