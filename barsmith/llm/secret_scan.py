@@ -93,11 +93,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many secrets of each base kind every stored document holds, a digest of those, and the places of all."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
     kinds = [rule.kind for rule in BASE_RULES]
-    counts = {f"n_{kind}": F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long") for kind in kinds}
-    base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*wanted))
+
     return found.select(
         "doc_id",
-        *[count.alias(name) for name, count in counts.items()],
-        F.sha2(_joined(base), 256).alias("base_sha256"),
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(_joined(of_kinds(*kinds)).cast("binary"), 256).alias("base_sha256"),
         _joined(F.col("secrets")).alias("spans"),
     )
