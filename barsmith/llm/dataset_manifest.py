@@ -13,7 +13,7 @@ leaves are appended (``OpenTree``): a leaf's witness is partial while its
 subtree is open, and each run that is completed extends those of all leaves
 below it.
 
-Tasks append aligned blocks of 19,683 leaves, whose places in the group are
+Tasks append aligned blocks of 2,187 leaves, whose places in the group are
 counted from range partitions, so a group of any size spreads over all tasks.
 The roots of the blocks are then appended in the same way, block by block, until
 one node a group is left. On the way down each block hands its own witness to
@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from barsmith.session import new_work_dir
 
 RUN = 3
-BLOCK_HEIGHT = 9
+BLOCK_HEIGHT = 7
 BLOCK = RUN**BLOCK_HEIGHT
 WITNESS = [("siblings", pa.string()), ("path", pa.string()), ("subroot", pa.string())]
 
