@@ -1,21 +1,22 @@
 """Ledger storage: a CSV dataset of ``source_date,datetime_of_processing``.
 
 The ledger lives in generation folders ``<root>/v=<n>``; readers and
-appenders use the highest generation. Compaction writes generation ``n+1``
-to a hidden staging folder and renames it into place, so a reader sees
-either the old rows or the compacted rows, never a mix.
+appenders use the highest generation. Compaction stages generation ``n+1``
+and renames it into place, so a reader sees either the old rows or the
+compacted rows, never a mix. Appends and compaction take the ledger's lock
+(``lock``), so neither can lose the other's rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.dates import as_datetime, format_date, parse_iso_date, parse_processing_time
 from barsmith.roles import LEDGER_COLUMNS, LEDGER_SCHEMA
+from barsmith.ledger import lock
 from barsmith.sinks import storage
 
 EXPECTED_HEADER = ",".join(LEDGER_COLUMNS)
@@ -98,8 +99,10 @@ def append_ledger(
     run_time: str | dt.datetime,
     day_col: str = "day",
     check: bool = True,
+    lease: lock.Lease | None = None,
 ) -> int:
-    """Stamp ``days`` with ``run_time`` and append them to the ledger.
+    """Stamp ``days`` with ``run_time`` and append them to the ledger, under
+    the caller's ``lease`` or a lock of its own.
 
     Creates the ledger if absent; a wrong header raises before anything is
     written (``check=False`` skips the check for a caller that has just made
@@ -113,7 +116,10 @@ def append_ledger(
         n = rows.count()
         if n == 0:
             return 0
-        _write_text(rows, loc or f"{root}/v={1:06d}", "append")
+        held = lease or lock.acquire(spark, root, "append")
+        # The generation is read under the lock: a compaction may have come first.
+        _write_text(rows, f"{held.staging}/v={_generation(spark, root) or 1:06d}", "overwrite")
+        lock.commit(spark, held)
         return n
     finally:
         rows.unpersist()
@@ -128,19 +134,20 @@ def compact_ledger(spark: SparkSession, root: str) -> int:
     """Replace the ledger atomically by one row per date with its latest
     processing time. The set of processed dates does not change; compacting
     twice gives the same rows. Returns the number of rows kept."""
-    ledger = read_ledger(spark, root)
-    if ledger is None:
+    if _generation(spark, root) is None:
         return 0
-    gen = _generation(spark, root)
-    rows = compacted(ledger).select(
-        format_date("source_date").alias("source_date"),
-        F.date_format("datetime_of_processing", "yyyy-MM-dd HH:mm:ss").alias("datetime_of_processing"),
-    )
-    staging = f"{root}/_staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").option("header", "true").csv(staging)
-    if not storage.rename(spark, staging, f"{root}/v={gen + 1:06d}"):
-        raise OSError(f"could not move compacted ledger into {root}")
-    return spark.read.schema(_TEXT_SCHEMA).option("header", "true").csv(f"{root}/v={gen + 1:06d}").count()
+    held = lock.acquire(spark, root, "compaction")
+    try:
+        rows = compacted(read_ledger(spark, root)).select(
+            format_date("source_date").alias("source_date"),
+            F.date_format("datetime_of_processing", "yyyy-MM-dd HH:mm:ss").alias("datetime_of_processing"),
+        )
+        generation = f"v={_generation(spark, root) + 1:06d}"
+        rows.write.option("header", "true").csv(f"{held.staging}/{generation}")
+        lock.commit(spark, held)
+    finally:
+        lock.release(spark, held)
+    return read_text(spark, f"{root}/{generation}").count()
 
 
 def seed_ledger(spark: SparkSession, root: str, text_rows: DataFrame) -> None:

@@ -10,20 +10,23 @@ append lands.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.functions.dates import as_date, as_datetime
-from barsmith.ledger import store
+from barsmith.ledger import lock, store
 from barsmith.ledger.window import backfill_window, commit_dates, extract_date
 from barsmith.plans.report import daily_report
 from barsmith.roles import SourceRoles, TargetRoles, report_schema
-from barsmith.sinks import storage
 from barsmith.sinks.writers import check_format, publish_report, read_report
 from barsmith.sources.bar_scan import scan_window
 
 
+BarSource = DataFrame | Callable[[dt.date, dt.date], DataFrame]
+
+
 @dataclass(frozen=True)
 class RunSettings:
     """Settings of one incremental run.
@@ -55,10 +58,6 @@ class RunOutcome:
     committed_dates: int
 
 
-class RunLockedError(RuntimeError):
-    """Another run holds the ledger's run lock."""
-
-
 def publish_and_commit(
     spark: SparkSession,
     report: DataFrame,
@@ -70,13 +69,16 @@ def publish_and_commit(
     trg: TargetRoles = TargetRoles(),
     stop_before_commit: bool = False,
     ledger_checked: bool = False,
+    lease: lock.Lease | None = None,
+    on_published: Callable[[str | None], None] | None = None,
 ) -> tuple[str | None, int, int]:
     """Publish the report as a run-stamped snapshot, then append ``days``.
 
     An empty report writes no snapshot, yet its days are committed. A wrong
     format or a wrong ledger header raises before anything is written
     (``ledger_checked`` says the caller has just checked the header).
-    ``stop_before_commit`` ends after publishing, as a crash there would.
+    ``stop_before_commit`` ends after publishing, as a crash there would;
+    ``on_published`` is called with the snapshot before the commit.
     Returns (snapshot or None, report rows, ledger rows appended).
     """
     check_format(fmt)
@@ -84,20 +86,25 @@ def publish_and_commit(
     if loc is not None and not ledger_checked:
         store.check_headers(spark, loc)
     snapshot, rows = publish_report(spark, report, report_prefix, run_time, fmt, trg)
+    if on_published is not None:
+        on_published(snapshot)
     if stop_before_commit:
         return snapshot, rows, 0
-    return snapshot, rows, store.append_ledger(spark, ledger_root, days, run_time, check=False)
+    return snapshot, rows, store.append_ledger(spark, ledger_root, days, run_time, check=False, lease=lease)
 
 
 def run_incremental(
     spark: SparkSession,
-    bars: DataFrame,
+    bars: BarSource,
     ledger_root: str,
     report_prefix: str,
     settings: RunSettings,
     stop_before_commit: bool = False,
+    lease: lock.Lease | None = None,
+    on_published: Callable[[str | None], None] | None = None,
 ) -> RunOutcome:
-    """One run of the job over ``bars`` (rows carrying their file's key).
+    """One run of the job over ``bars``: a table whose rows carry their file's
+    key, or a function that reads the files of a window of days.
 
     1. Read the ledger (header checked) and find the extract date.
     2. Scan the files filed under the look-back days through ``as_of``.
@@ -112,7 +119,8 @@ def run_incremental(
     if extract is None:
         return RunOutcome(None, None, 0, 0)
     window = backfill_window(spark, extract, settings.as_of, settings.lookback_days)
-    scan = scan_window(bars, extract - dt.timedelta(days=settings.lookback_days), settings.as_of)
+    first = extract - dt.timedelta(days=settings.lookback_days)
+    scan = bars(first, settings.as_of) if callable(bars) else scan_window(bars, first, settings.as_of)
     report = daily_report(scan, extract, settings.src, settings.trg)
     snapshot, rows, committed = publish_and_commit(
         spark,
@@ -125,6 +133,8 @@ def run_incremental(
         settings.trg,
         stop_before_commit,
         ledger_checked=True,
+        lease=lease,
+        on_published=on_published,
     )
     return RunOutcome(extract, snapshot, rows, committed)
 
@@ -138,23 +148,23 @@ def snapshot_or_empty(spark: SparkSession, outcome: RunOutcome, settings: RunSet
 
 def run_exclusive(
     spark: SparkSession,
-    bars: DataFrame,
+    bars: BarSource,
     ledger_root: str,
     report_prefix: str,
     settings: RunSettings,
     owner: str,
+    valid_for: dt.timedelta = lock.VALID_FOR,
+    on_published: Callable[[str | None], None] | None = None,
 ) -> RunOutcome:
-    """``run_incremental`` under the ledger's run lock.
+    """``run_incremental`` under the ledger's lock.
 
-    The lock is a file created only if absent, which the file system grants
-    to one writer. A second run that overlaps fails at once with
-    ``RunLockedError`` instead of reading a ledger that is about to change, so
-    no commit is lost or written twice. The lock is removed when the run ends.
+    A run that overlaps another is refused with ``RunLockedError`` before it
+    reads the ledger, so each pending date is committed once. The lock of a run
+    that died or hangs is taken over once it is older than ``valid_for``; should
+    that run wake up, its commit is refused with ``LockLostError``.
     """
-    lock = f"{ledger_root}/_run.lock"
-    if not storage.create_exclusive(spark, lock, owner):
-        raise RunLockedError(f"ledger {ledger_root} is locked by another run")
+    lease = lock.acquire(spark, ledger_root, owner, valid_for)
     try:
-        return run_incremental(spark, bars, ledger_root, report_prefix, settings)
+        return run_incremental(spark, bars, ledger_root, report_prefix, settings, lease=lease, on_published=on_published)
     finally:
-        storage.delete_own(spark, lock)
+        lock.release(spark, lease)

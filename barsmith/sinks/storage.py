@@ -6,6 +6,7 @@ files). Directory rename is atomic on HDFS and local file systems.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +30,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the path ``pattern``."""
+    fs, p = _fs_path(spark, pattern)
+    return len(fs.globStatus(p) or []) > 0
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst``; True on success."""
     fs, p = _fs_path(spark, src)
@@ -36,6 +43,28 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, q))
 
 
+def rename_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename the folder ``src`` to ``dst``; False if something exists there."""
+    try:
+        return rename(spark, src, dst)
+    except Py4JJavaError:
+        if exists(spark, dst):
+            return False
+        raise
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When the file was last written, in seconds since 1970."""
+    fs, p = _fs_path(spark, path)
+    return fs.getFileStatus(p).getModificationTime() / 1000
+
+
 def create_exclusive(spark: SparkSession, path: str, content: str) -> bool:
     """Create a file only if none exists; False when another writer holds it."""
     fs, p = _fs_path(spark, path)

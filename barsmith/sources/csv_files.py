@@ -1,94 +1,94 @@
-"""Stored CSV objects read with Spark's CSV reader, bound by header name.
+"""Bars from stored CSV objects, opening only the wanted days' objects.
 
-Files may differ in column order, separator and column set. Each file's
-header is read first (one short row per file), files are grouped by header,
-and each group is one multi-file CSV scan with that header's column order, so
-the bulk of the data goes through Spark's splittable reader. The groups are
-stacked by column name; a column a group lacks is null.
+Objects are filed under keys that start with their day, such as
+``2024-03-13/2024-03-13_x.csv``. ``day_objects`` turns a window of days into one
+path pattern, so other days' objects are neither listed in full nor opened.
+
+Lines come from Spark's splittable text reader: an object of any size is read
+by many tasks. A line's place is ``(block, row)``: where its part of the object
+starts, and the line's order within the task that read it. That orders the
+lines of an object exactly as they stand in it.
+
+Each object has its own separator and column order. Its header, the first line
+that names the instrument column, is found in a first pass that keeps only such
+lines; the second pass splits each line once and binds its fields by name.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from barsmith.functions.csvtext import null_token, separator_of
-from barsmith.roles import SOURCE_FILE_COLUMNS
+from barsmith.functions.csvtext import has_value, header_position, separator_of, split_fields
+from barsmith.functions.dates import as_date
+from barsmith.roles import SOURCE_FILE_COLUMNS, SourceRoles
 from barsmith.sinks import storage
-from barsmith.sources.csv_lines import typed_value
+from barsmith.sources.csv_lines import bars_of_split, typed_value
 
+# Bars read from stored objects are ordered within a minute by their place in the object.
+STORED_BAR_ROLES = SourceRoles(tiebreak=("source_key", "block", "row"))
 
-def file_headers(spark: SparkSession, root: str, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
-    """One row per non-empty object under ``root``: its path, header line and separator."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .where(F.col("length") > 0)
-    )
-    first = F.regexp_replace(F.substring_index(F.decode(F.col("content"), encoding), "\n", 1), "\r$", "")
-    return files.select("path", first.alias("header")).withColumn("sep", separator_of(F.col("header")))
 
+def day_objects(spark: SparkSession, root: str, first: str | dt.date, last: str | dt.date) -> str | None:
+    """A path pattern for the objects filed under the days from ``first`` to ``last``; None if there are none."""
+    a, b = as_date(first), as_date(last)
+    days = [(a + dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
+    if not days:
+        return None
+    pattern = f"{root.rstrip('/')}/{{{','.join(days)}}}*"
+    return pattern if storage.matches(spark, pattern) else None
 
-def read_csv_files(spark: SparkSession, root: str, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
-    """All objects under ``root`` as text columns bound by header name, plus
-    ``source_key`` (the key below root); null tokens read as null.
 
-    Only the distinct headers and their file lists reach the driver, to plan
-    one scan per header.
+def stored_lines(spark: SparkSession, root: str, pattern: str | None = None, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
+    """One row per line of the objects under ``root`` (or of those that ``pattern`` names):
+    source_key (the key below root), block, row and line.
+
+    ``encoding`` is any that keeps line breaks as single bytes, such as UTF-8 or ISO-8859-1.
     """
     base = storage.qualify(spark, root).rstrip("/") + "/"
-    groups = (
-        file_headers(spark, root, encoding, glob)
-        .groupBy("header", "sep")
-        .agg(F.collect_list("path").alias("paths"))
-        .collect()
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n")
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    return reader.text(pattern or root).select(
+        F.substring(F.col("_metadata.file_path"), len(base) + 1, 1 << 30).alias("source_key"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace(text, "\r$", "").alias("line"),
     )
-    parts = []
-    for g in groups:
-        names = g["header"].split(g["sep"])
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        part = (
-            spark.read.schema(schema)
-            .option("header", "true")
-            .option("sep", g["sep"])
-            .option("encoding", encoding)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "\u0000")
-            .option("emptyValue", "")
-            .csv(g["paths"])
-        )
-        part = part.select(
-            F.substring(F.col("_metadata.file_path"), len(base) + 1, 1 << 30).alias("source_key"),
-            *[null_token(F.col(f"`{n}`")).alias(n) for n in names],
-        )
-        parts.append(part)
-    if not parts:
-        fields = [T.StructField("source_key", T.StringType())] + [T.StructField(n, T.StringType()) for n in SOURCE_FILE_COLUMNS]
-        return spark.createDataFrame([], T.StructType(fields))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    for n in SOURCE_FILE_COLUMNS:
-        if n not in out.columns:
-            out = out.withColumn(n, F.lit(None).cast("string"))
-    return out
 
 
-def typed_bars_from_files(spark: SparkSession, root: str, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
-    """Bars from stored CSV objects, typed like the line parser's output; rows
-    with a value that fails its type, or with every field null, are dropped."""
-    text = read_csv_files(spark, root, encoding, glob)
-    bad = F.lit(False)
-    for n in SOURCE_FILE_COLUMNS:
-        bad = bad | (F.col(n).isNotNull() & typed_value(F.col(n), n).isNull())
-    all_null = F.lit(True)
-    for n in SOURCE_FILE_COLUMNS:
-        all_null = all_null & F.col(n).isNull()
-    return text.where(~bad & ~all_null).select("source_key", *[typed_value(F.col(n), n).alias(n) for n in SOURCE_FILE_COLUMNS])
+def stored_headers(lines: DataFrame, names: str = SourceRoles().isin) -> DataFrame:
+    """One row per object: the first line with a field called ``names``, its separator and fields."""
+    sep = separator_of(F.col("line"))
+    named = lines.where(F.contains("line", F.lit(names))).where(F.array_contains(split_fields(F.col("line"), sep), names))
+    first = named.groupBy("source_key").agg(F.min_by("line", F.struct("block", "row")).alias("header_line"))
+    split = first.withColumn("sep", separator_of(F.col("header_line"))).withColumn("header", split_fields(F.col("header_line"), F.col("sep")))
+    return split.withColumns({f"_pos_{n}": header_position(F.col("header"), n) for n in SOURCE_FILE_COLUMNS})
+
 
+def bars_from_lines(lines: DataFrame) -> DataFrame:
+    """Typed bars: source_key, block, row and the fourteen source columns.
+
+    No bar: a line that repeats the header, with the wrong field count, with a
+    value that fails its column's type, or with null tokens alone; and any
+    line of an object without an instrument column.
+    """
+    data = lines.where(F.col("line") != "").join(stored_headers(lines), "source_key").where(F.col("line") != F.col("header_line"))
+    split = data.withColumn("fields", split_fields(F.col("line"), F.col("sep")))
+    flagged = split.withColumn("count_ok", F.size("fields") == F.size("header")).withColumn("has_value", has_value(F.col("fields")))
+    return bars_of_split(flagged, STORED_BAR_ROLES.tiebreak)
+
+
+def stored_bars(spark: SparkSession, root: str, first: str | dt.date, last: str | dt.date, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
+    """Bars of the objects filed under the days from ``first`` to ``last``; no other object is opened."""
+    pattern = day_objects(spark, root, first, last)
+    if pattern is not None:
+        return bars_from_lines(stored_lines(spark, root, pattern, encoding, glob))
+    empty = spark.createDataFrame([], "source_key string, block long, row long, " + ", ".join(f"{n} string" for n in SOURCE_FILE_COLUMNS))
+    return empty.select(*STORED_BAR_ROLES.tiebreak, *[typed_value(F.col(n), n).alias(n) for n in SOURCE_FILE_COLUMNS])
+
+
+def typed_bars_from_files(spark: SparkSession, root: str, encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
+    """Bars of every CSV object under ``root``: source_key and the fourteen source columns."""
+    return bars_from_lines(stored_lines(spark, root, None, encoding, glob)).drop("block", "row")

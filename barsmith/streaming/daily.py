@@ -55,6 +55,8 @@ def run_daily_stream(
         # The batch's rows are written once into the checkpoint folder, so the
         # upserts below read them without re-running the batch's aggregation.
         changed = changed.checkpoint()
+        if changed.isEmpty():
+            return
         upsert_partitions(spark, changed, daily_path, keys, trg.date)
         if report_path is not None:
             daily_table = spark.read.parquet(daily_path).withColumn(trg.date, F.col(trg.date).cast("date"))
