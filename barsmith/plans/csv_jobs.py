@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.functions.dates import parse_iso_date
 from barsmith.operators.quality import file_load_reconciliation
-from barsmith.plans.ingest import ingest_csv_lines
+from barsmith.plans.ingest import ingest_csv_lines, ingested_bars
 from barsmith.plans.report import daily_report
 from barsmith.plans.report_jobs import REPORT_EXTRACT_DATE
 from barsmith.roles import SourceRoles
@@ -65,7 +65,7 @@ def csv_ingest_to_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = bar_file_lines(spark, tables_dir)
     ingest_csv_lines(spark, lines, root)
     ingest_csv_lines(spark, lines, root)
-    return spark.read.parquet(f"{root}/bars").select(*csv_lines.csv_scan(lines).columns)
+    return ingested_bars(spark, root)
 
 
 def file_load_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -272,10 +272,10 @@ _EXTRACT = """(SELECT min(d) FROM (
 ) WHERE d NOT IN (SELECT TRY_CAST(source_date AS DATE) FROM processing_ledger WHERE source_date IS NOT NULL))"""
 
 
-def incremental_report_sql() -> str:
+def incremental_report_sql(source: str = "price_bars") -> str:
     """The standard incremental run's report, with its extract date taken
     from the stored ledger."""
-    base = report_sql("2000-01-01", f"TRY_CAST(substr(source_key, 1, 10) AS DATE) BETWEEN {_EXTRACT} - 1 AND DATE '2024-05-31'")
+    base = report_sql("2000-01-01", f"TRY_CAST(substr(source_key, 1, 10) AS DATE) BETWEEN {_EXTRACT} - 1 AND DATE '2024-05-31'", source)
     return f"SELECT * FROM ({base}) WHERE Date >= {_EXTRACT}"
 
 
@@ -324,6 +324,8 @@ _BOTH_VENUES = f"(SELECT {_BAR_COLS} FROM price_bars UNION ALL SELECT * FROM {_C
 
 CSV_DAILY_REPORT_SQL = report_sql("2024-03-04", source=_CSV_BARS)
 
+CSV_INCREMENTAL_RUN_SQL = incremental_report_sql(_CSV_BARS)
+
 COMBINED_VENUE_REPORT_SQL = report_sql("2024-03-04", source=_BOTH_VENUES)
 
 LEDGER_HEADER_ONLY_SQL = report_sql("2024-03-04", filed_between("2024-03-03", "2024-05-31"))

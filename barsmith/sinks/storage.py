@@ -65,6 +65,12 @@ def modified_at(spark: SparkSession, path: str) -> float:
     return fs.getFileStatus(p).getModificationTime() / 1000
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and those above it where they are absent."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def create_exclusive(spark: SparkSession, path: str, content: str) -> bool:
     """Create a file only if none exists; False when another writer holds it."""
     fs, p = _fs_path(spark, path)

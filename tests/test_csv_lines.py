@@ -199,6 +199,46 @@ def test_ingest_twice_adds_rows_once(spark, tmp_path, sf001):
     assert spark.read.parquet(f"{root}/quarantine").count() == csv_lines.malformed_lines(lines).count()
 
 
+def test_stopped_ingest_loses_and_repeats_no_line(spark, tmp_path):
+    from barsmith.plans.ingest import ingest_csv_lines, ingested_bars, ingested_rejects
+
+    root, lines = str(tmp_path / "ingest"), lines_df(spark)
+
+    def stop_after(name):
+        def stop(written):
+            if written == name:
+                raise KeyboardInterrupt
+
+        return stop
+
+    for name in ("bars", "quarantine"):
+        with pytest.raises(KeyboardInterrupt):
+            ingest_csv_lines(spark, lines, root, stop_after(name))
+        assert ingested_bars(spark, root).count() == ingested_rejects(spark, root).count() == 0
+    assert ingest_csv_lines(spark, lines, root) == len(FILES)
+    assert ingest_csv_lines(spark, lines, root) == 0
+    for stored, want in ((ingested_bars(spark, root), csv_lines.csv_scan(lines)), (ingested_rejects(spark, root), csv_lines.malformed_lines(lines))):
+        assert stored.columns == want.columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, want.collect()))
+
+
+def test_first_load_with_only_rejects(spark, tmp_path):
+    from barsmith.plans.ingest import ingest_csv_lines, ingested_bars, ingested_rejects
+
+    root, schema = str(tmp_path / "ingest"), "source_key string, line_no long, line string"
+    bad = spark.createDataFrame([("a.csv", 0, HEADER), ("a.csv", 1, "cut,short")], schema)
+    assert ingest_csv_lines(spark, bad, root) == 1
+    assert (ingested_bars(spark, root).count(), ingested_rejects(spark, root).count()) == (0, 1)
+    more = bad.unionByName(spark.createDataFrame([("b.csv", 0, HEADER), ("b.csv", 1, GOOD)], schema))
+    assert ingest_csv_lines(spark, more, root) == 1
+    assert (ingested_bars(spark, root).count(), ingested_rejects(spark, root).count()) == (1, 1)
+
+
+def test_csv_scan_reads_the_lines_twice(spark):
+    plan = csv_lines.csv_scan(lines_df(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 2 and plan.count("Join") == 1
+
+
 def test_csv_reader_path_binds_by_header(spark, tmp_path):
     from barsmith.sources.csv_files import typed_bars_from_files
 
