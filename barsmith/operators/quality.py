@@ -79,32 +79,25 @@ def bar_quality_by_file(bars: DataFrame, src: SourceRoles = SourceRoles()) -> Da
     """Per source file: rows, repeated rows, incomplete rows and rows dated
     outside the file's date folder; counts include repeats.
 
-    Two grouped aggregates, each combined per task before its shuffle: first
-    per file line (copies of a line agree in every column), then per file, so
-    a file with a large share of the rows is no hot spot.
+    Tasks combine their rows per file, with the line numbers seen as bitmaps,
+    so neither a large file nor many repeats add rows to the shuffle.
     """
-    folder = folder_date("source_key")
     own = parse_iso_date(src.date)
-    per_line = (
-        bars.select(
-            "source_key",
-            "line_no",
-            _any_null(src.columns).cast("int").alias("incomplete"),
-            F.coalesce(own.isNotNull() & (own != folder), F.lit(False)).cast("int").alias("misfiled"),
-        )
-        .groupBy("source_key", "line_no")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max("incomplete").alias("incomplete"),
-            F.max("misfiled").alias("misfiled"),
-        )
+    misfiled = F.coalesce(own.isNotNull() & (own != folder_date("source_key")), F.lit(False))
+    seen = bars.groupBy("source_key", F.expr("bitmap_bucket_number(line_no)").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.expr("bitmap_count(bitmap_construct_agg(bitmap_bit_position(line_no)))").alias("lines"),
+        F.count_if(_any_null(src.columns)).alias("incomplete"),
+        F.count_if(misfiled).alias("misfiled"),
     )
-    return per_line.groupBy("source_key").agg(
-        F.first(folder_date(F.col("source_key"))).alias("folder_date"),
-        F.sum("n").alias("rows"),
-        (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.sum(F.col("n") * F.col("incomplete")).cast("bigint").alias("incomplete_rows"),
-        F.sum(F.col("n") * F.col("misfiled")).cast("bigint").alias("misfiled_rows"),
+    per_file = seen.groupBy("source_key").agg(*[F.sum(c).alias(c) for c in ("rows", "lines", "incomplete", "misfiled")])
+    return per_file.select(
+        "source_key",
+        folder_date("source_key").alias("folder_date"),
+        "rows",
+        (F.col("rows") - F.col("lines")).alias("repeated_rows"),
+        F.col("incomplete").alias("incomplete_rows"),
+        F.col("misfiled").alias("misfiled_rows"),
     )
 
 

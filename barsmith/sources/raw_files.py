@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,3 +99,26 @@ def list_objects(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("last_modified"),
     )
+
+
+def list_all_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every object under ``root``, also those that scans skip: markers, partial
+    uploads and zero-byte objects. Columns as in ``list_objects``.
+
+    The entries directly under ``root``, such as one folder a day, are dealt
+    to tasks, and each task lists what its folders hold.
+    """
+    base = storage.qualify(spark, root).rstrip("/")
+    uri = base.replace("file:/", "file:///", 1) if base.startswith("file:/") else base
+    entries = spark.createDataFrame([(name,) for name in storage.list_names(spark, root)], "name string")
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch.column("name").to_pylist()):
+            entry = store.get_file_info(f"{top}/{name}")
+            found = store.get_file_info(fs.FileSelector(entry.path, recursive=True)) if entry.type == fs.FileType.Directory else [entry]
+            rows = [(f.path[len(top) + 1 :], f.size, f.mtime.replace(tzinfo=None)) for f in found if f.type == fs.FileType.File]
+            kinds = {"source_key": pa.string(), "size_bytes": pa.int64(), "last_modified": pa.timestamp("us")}
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+
+    return entries.repartition("name").mapInArrow(listed, "source_key string, size_bytes long, last_modified timestamp_ntz")

@@ -292,7 +292,7 @@ def test_listing_from_storage_feeds_the_manifest(spark, tmp_path):
     from pyspark.sql import functions as F
 
     from barsmith.operators.quality import readable_objects
-    from barsmith.sources.raw_files import list_objects
+    from barsmith.sources.raw_files import list_all_objects, list_objects
 
     (tmp_path / "2024-04-10" / "corrections").mkdir(parents=True)
     (tmp_path / "2024-04-10" / "a.csv").write_text(HEADER + "\n")
@@ -306,6 +306,10 @@ def test_listing_from_storage_feeds_the_manifest(spark, tmp_path):
     assert readable == keys
     sizes = {r[0]: r[1] for r in listing.collect()}
     assert sizes["2024-04-10/a.csv"] == len(HEADER) + 1 and "2024-04-20.json" in sizes
+    (tmp_path / "2024-04-10" / "_SUCCESS_1").write_text("")
+    (tmp_path / "2024-04-10" / ".part.inprogress").write_text("x")
+    everything = {r[0]: r[1] for r in list_all_objects(spark, str(tmp_path)).collect()}
+    assert everything == sizes | {"2024-04-10/empty.csv": 0, "2024-04-10/_SUCCESS_1": 0, "2024-04-10/.part.inprogress": 1}
 
 
 def test_very_long_quoted_line_and_odd_headers(spark):

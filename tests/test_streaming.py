@@ -53,3 +53,13 @@ def test_dependent_rows_look_past_the_window(spark):
     changed = spark.createDataFrame([("A", dt.date(2024, 3, 1)), ("B", dt.date(2024, 3, 1))], "ISIN string, Date date")
     got = sorted((r["ISIN"], r["Date"].isoformat(), r["change_prev_closing_pct"]) for r in dependent_report_rows(daily, changed).collect())
     assert got == [("A", "2024-03-01", 10.0), ("A", "2024-03-04", 9.09), ("B", "2024-03-01", 20.0)]
+
+
+def test_first_batch_without_a_complete_bar(spark, tmp_path):
+    rows = [("A", None, "2024-03-01", "09:00", 1.0, 1.0, 1.0, 1.0, 1), ("A", "M", "2024-03-01", "09:01", 2.0, 2.0, 2.0, 2.0, 1)]
+    table = bars(spark, rows)
+    landing, daily, ckpt, report = (str(tmp_path / n) for n in ("landing", "daily", "ckpt", "report"))
+    for number in (1, 2):
+        table.where(f"line_no = {number}").coalesce(1).write.mode("append").parquet(landing)
+        run_daily_stream(spark, bar_stream(spark, landing, table.schema), daily, ckpt, report_path=report)
+    assert [r.closing_price_eur for r in spark.read.parquet(report).collect()] == [2.0]
