@@ -70,7 +70,7 @@ def _chosen_pairs(pairs: np.ndarray, min_count: int) -> tuple[np.ndarray, np.nda
     overlapping pairs break up in many places.
     """
     pairs = np.sort(pairs)
-    starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+    starts = np.flatnonzero(np.append(len(pairs) > 0, pairs[1:] != pairs[:-1]))
     counts = np.diff(np.append(starts, len(pairs)))
     often = counts >= min_count
     chosen, counts = pairs[starts[often]], counts[often]
@@ -94,6 +94,10 @@ def compress(ids: np.ndarray, last: np.ndarray, min_count: int = 32, rounds: int
         if not len(places):
             break
         pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+        # Pairs whose hash is rare are rare themselves; that spares sorting most of them.
+        slot = pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
+        likely = np.bincount(slot.astype(np.int64), minlength=1 << 20)[slot] >= min_count
+        places, pairs = places[likely], pairs[likely]
         chosen, ranks = _chosen_pairs(pairs, min_count)
         if not len(chosen):
             break

@@ -57,11 +57,14 @@ def read_grammar(shard: dict) -> Grammar:
     return Grammar(shard["base"], rules, np.frombuffer(shard["rule_lengths"], "<u4"), _unpack(shard["symbols"]))
 
 
-def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, shard_ids: int = 1 << 20, order: tuple[str, ...] = ("doc_id", "text")) -> None:
-    """Encode every document, append ``end_id``, and write the shards to ``path``, in the order of the columns ``order``."""
+def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, shard_ids: int = 1 << 20, order: tuple[str, ...] = ("doc_id", "text"), max_words: int = 400_000) -> None:
+    """Encode every document, append ``end_id``, and write the shards to ``path``, in the order of the columns ``order``.
+
+    Each worker remembers the ids of ``max_words`` words, which take about 200 bytes each.
+    """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = load_encoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = load_encoder(tokenizer_path, max_words), TaskContext.get().partitionId()
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
         number = before = waiting = 0
 
@@ -141,5 +144,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def corpus_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the ids of every stored document, read them back, and return each document's place and checksum."""
     path = new_work_dir(spark, "token-files")
-    write_token_files(read_table(spark, tables_dir, "documents"), path, default_tokenizer_path())
+    write_token_files(read_table(spark, tables_dir, "documents"), path, default_tokenizer_path(), max_words=1_000_000)
     return read_token_files(spark, path).drop("ids")

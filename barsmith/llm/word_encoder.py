@@ -25,9 +25,9 @@ def default_tokenizer_path() -> str:
 
 
 @functools.lru_cache(maxsize=2)
-def load_encoder(path: str) -> "WordEncoder":
-    """One encoder per worker process and tokenizer file."""
-    return WordEncoder(path)
+def load_encoder(path: str, max_words: int = 400_000) -> "WordEncoder":
+    """One encoder per worker process, tokenizer file and number of words to remember."""
+    return WordEncoder(path, max_words, 10 * max_words)
 
 
 class _WordIndex(dict):
@@ -69,7 +69,10 @@ class WordEncoder:
         self.symbols = _ByteSymbols()
         self.marks = {mark: self._ids(mark) for mark in ("", ".", ",")}
         self.plain = self.by_word and all(self._ids(f"{w.upper()}.") == self._letters(w) + self.marks["."] for w in ("a", "them", "été"))
-        self._forget()
+        self.index = _WordIndex()
+        self.lengths, self.starts, self.uses = (np.zeros(1024, np.int64) for _ in range(3))
+        self.ids = np.zeros(1 << 16, np.uint32)
+        self.words = self.used = 0
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -91,11 +94,24 @@ class WordEncoder:
         return found
 
     def _forget(self) -> None:
-        self.index = _WordIndex()
-        self.lengths = np.zeros(1024, np.int64)
-        self.starts = np.zeros(1024, np.int64)
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.words = self.used = 0
+        """Keep only words that were used more than once since the last time, half of the table at most."""
+        often = np.flatnonzero(self.uses[: self.words] > 1)
+        if len(often) > self.max_words // 2:
+            most = np.argpartition(-self.uses[often], self.max_words // 2)[: self.max_words // 2]
+            often = np.sort(often[most])
+        sizes = self.lengths[often]
+        ends = np.cumsum(sizes)
+        if len(often) and ends[-1] > self.max_ids // 2:
+            often = often[ends <= self.max_ids // 2]
+            sizes, ends = sizes[: len(often)], ends[: len(often)]
+        known, index = list(self.index), _WordIndex()
+        for row, old in enumerate(often.tolist()):
+            index[known[old]] = row
+        used = int(sizes.sum())
+        ids = self.ids[np.repeat(self.starts[often] - (ends - sizes), sizes) + np.arange(used)]
+        self.ids[:used], self.starts[: len(often)], self.lengths[: len(often)] = ids, ends - sizes, sizes
+        self.uses = self.uses[often] // 2
+        self.index, self.words, self.used = index, len(often), used
 
     def _learn(self, words: list[str]) -> None:
         for first in range(0, len(words), 4096):
@@ -119,7 +135,11 @@ class WordEncoder:
         parts = [np.fromiter(map(self.index.__getitem__, text.replace("\n", " ").split(" ")), np.int32) for text in texts]
         unseen, self.index.unseen = self.index.unseen, []
         self._learn(unseen)
-        return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+        rows = np.concatenate(parts)
+        uses = np.bincount(rows, minlength=self.words)
+        uses[: len(self.uses)] += self.uses[: len(uses)]
+        self.uses = uses
+        return rows, np.fromiter(map(len, parts), np.int64, len(parts))
 
     def lengths_of(self, texts: list[str]) -> np.ndarray:
         """How many ids each text has."""
