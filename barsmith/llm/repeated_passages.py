@@ -49,6 +49,7 @@ from barsmith.sources.tables import read_table
 WIDTH, ANCHOR = 50, 20
 BYTES = np.random.default_rng(20240302).integers(1, 2**64, 256, dtype=np.uint64)
 PORTION = 4 << 20
+SEPARATOR = b"\xff"  # a byte that UTF-8 never uses
 
 
 def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,8 +79,22 @@ def _portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Rec
             yield batch.slice(start, stop - start)
 
 
-def common_anchors(documents: DataFrame, shards: int) -> DataFrame:
-    """(doc_id, anchors) for the anchors that a document shares with another one; several rows a document."""
+def _pack(anchors: np.ndarray) -> bytes:
+    """The upper six bytes of every anchor. They tell those of a shard apart; a rare mix-up only costs a look."""
+    return np.ascontiguousarray(anchors)[:, None].view(np.uint8)[:, 2:].tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view(np.uint64).ravel()
+
+
+def common_anchors(documents: DataFrame, shards: int, buckets: int) -> DataFrame:
+    """(doc_id, known) for every document that shares anchors with another one: those anchors, packed.
+
+    Tasks hold the anchors of one of ``shards``, then those of one of ``buckets`` of documents.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches, "text"):
@@ -95,9 +110,7 @@ def common_anchors(documents: DataFrame, shards: int) -> DataFrame:
             for number, (start, stop) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if stop > start:
                     own, counts = np.unique(owner[start:stop], return_counts=True)
-                    # Six bytes tell the anchors of a shard apart; a rare mix-up only costs a look.
-                    short = anchors[start:stop, None].view(np.uint8)[:, 2:].tobytes()
-                    rows.append((number, ids[own].tobytes(), counts.astype("<u4").tobytes(), short))
+                    rows.append((number, ids[own].tobytes(), counts.astype("<u4").tobytes(), _pack(anchors[start:stop])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], pa.binary() if i else pa.int32()) for i in range(4)], ["shard", "ids", "counts", "anchors"]
             )
@@ -106,9 +119,7 @@ def common_anchors(documents: DataFrame, shards: int) -> DataFrame:
         ids, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for row in (row for batch in batches for row in batch.to_pylist()):
             ids.append(np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], "<u4")))
-            wide = np.zeros((len(ids[-1]), 8), np.uint8)
-            wide[:, 2:] = np.frombuffer(row["anchors"], np.uint8).reshape(-1, 6)
-            anchors.append(wide.view(np.uint64).ravel())
+            anchors.append(_unpack(row["anchors"]))
         id_of, anchor = np.concatenate(ids), np.concatenate(anchors)
         order = np.argsort(anchor)
         id_of, anchor = id_of[order], anchor[order]
@@ -118,18 +129,36 @@ def common_anchors(documents: DataFrame, shards: int) -> DataFrame:
         several = np.minimum.reduceat(id_of, heads) != np.maximum.reduceat(id_of, heads)
         shared = np.repeat(several, np.diff(np.append(heads, len(anchor))))
         id_of, anchor = id_of[shared], anchor[shared]
+        bucket = (mix(id_of.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = [(n, order[a:b]) for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([n for n, _ in rows], pa.int32()),
+                pa.array([id_of[own].tobytes() for _, own in rows], pa.binary()),
+                pa.array([_pack(anchor[own]) for _, own in rows], pa.binary()),
+            ],
+            ["bucket", "ids", "anchors"],
+        )
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [row for batch in batches for row in batch.to_pylist()]
+        if not held:
+            return
+        id_of = np.frombuffer(b"".join(row["ids"] for row in held), np.int64)
         order = np.argsort(id_of, kind="stable")
-        id_of, anchor = id_of[order], anchor[order]
-        starts = np.flatnonzero(np.append(True, id_of[1:] != id_of[:-1])) if len(id_of) else np.zeros(0, np.int64)
+        id_of, anchor = id_of[order], _unpack(b"".join(row["anchors"] for row in held))[order]
+        starts = np.flatnonzero(np.append(True, id_of[1:] != id_of[:-1]))
+        ends = np.append(starts[1:], len(id_of))
         for first in range(0, len(starts), 4096):
-            some = starts[first : first + 4096]
-            ends = np.append(starts, len(id_of))[first + 1 : first + 1 + len(some)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(id_of[some]), pa.array([anchor[a:b].tobytes() for a, b in zip(some, ends)], pa.binary())], ["doc_id", "anchors"]
-            )
+            some = slice(first, first + 4096)
+            known = [_pack(anchor[a:b]) for a, b in zip(starts[some], ends[some])]
+            yield pa.RecordBatch.from_arrays([pa.array(id_of[starts[some]]), pa.array(known, pa.binary())], ["doc_id", "known"])
 
     asked = documents.mapInArrow(gather, "shard int, ids binary, counts binary, anchors binary")
-    return asked.repartition("shard").mapInArrow(compare, "doc_id long, anchors binary")
+    found = asked.repartition("shard").mapInArrow(compare, "bucket int, ids binary, anchors binary")
+    return found.repartition("bucket").mapInArrow(by_document, "doc_id long, known binary")
 
 
 def shared_pieces(documents: DataFrame, common: DataFrame) -> DataFrame:
@@ -142,7 +171,7 @@ def shared_pieces(documents: DataFrame, common: DataFrame) -> DataFrame:
                 data = text.encode()
                 anchors, starts, ends = pieces(data)
                 short = anchors & np.uint64(0xFFFFFFFFFFFF0000)
-                keep = np.isin(short, np.frombuffer(b"".join(known), np.uint64))
+                keep = np.isin(short, _unpack(known))
                 texts = [data[a:b] for a, b in zip(starts[keep].tolist(), ends[keep].tolist())]
                 for column, values in zip(
                     out, (anchors[keep].view(np.int64).tolist(), map(xxhash.xxh3_64_intdigest, texts), [doc_id] * len(texts), starts[keep].tolist(), texts)
@@ -154,8 +183,7 @@ def shared_pieces(documents: DataFrame, common: DataFrame) -> DataFrame:
                 ["anchor", "digest", "doc_id", "start", "piece"],
             )
 
-    known = common.groupBy("doc_id").agg(F.collect_list("anchors").alias("known"))
-    rows = documents.join(known, "doc_id").select("doc_id", "text", "known")
+    rows = documents.join(common, "doc_id").select("doc_id", "text", "known")
     return rows.mapInArrow(cut, "anchor long, digest long, doc_id long, start int, piece binary")
 
 
@@ -185,11 +213,11 @@ def find_repeats(merged: DataFrame) -> DataFrame:
         for start, stop in zip(cuts, np.append(cuts[1:], len(anchor))):
             part = rows.slice(start, stop - start)
             texts, first = part["piece"].to_pylist(), part["first"].to_numpy()
-            data = np.frombuffer(b"".join(text + b"\0" for text in texts), np.uint8)
+            data = np.frombuffer(b"".join(text + SEPARATOR for text in texts), np.uint8)
             stops = ends[start:stop] - (ends[start - 1] if start else 0) - 1
             begins = np.append(0, stops[:-1] + 1)
             owners = np.repeat(first, stops - begins + 1)
-            earlier = np.append(False, RunIndex(data, owners, WIDTH).first_owners(data, begins, stops) < owners)
+            earlier = np.append(False, RunIndex(data, owners, WIDTH).first_owners(begins, stops) < owners)
             edges = np.flatnonzero(earlier[1:] != earlier[:-1])
             froms, tos = edges[::2], np.append(edges, len(data))[1::2][: len(edges[::2])] + WIDTH - 1
             piece = np.searchsorted(begins, froms, side="right") - 1
@@ -235,9 +263,9 @@ def remove_repeats(documents: DataFrame, crowd: int = 2 * PORTION) -> DataFrame:
     path = new_work_dir(spark, "repeated-passages")
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     known = rows.filter("doc_id is not null")
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     with _released_shuffles(spark):
-        shared_pieces(known, common_anchors(known, shards)).write.option("compression", "zstd").parquet(f"{path}/pieces")
+        shared_pieces(known, common_anchors(known, 4 * tasks, tasks)).write.option("compression", "zstd").parquet(f"{path}/pieces")
     found = spark.read.parquet(f"{path}/pieces")
     with _released_shuffles(spark):
         sizes = found.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("size"))

@@ -36,7 +36,7 @@ class RunIndex:
 
     def __init__(self, data: np.ndarray, owners: np.ndarray, width: int = 50) -> None:
         """``data`` holds the strings, each followed by a separator; ``owners`` has one entry per byte."""
-        self.width = width
+        self.width, self.data = width, data
         padded = np.concatenate([data, data[:8]]).astype(np.uint64)
         eight = np.zeros(len(data), np.uint64)
         for i in range(8):
@@ -70,26 +70,24 @@ class RunIndex:
         same = (run >= 0) & (self.keys[known] // (self.rows + 1) == byte)
         return np.where(same, self.counted[known] + inside, self.smaller[byte])
 
-    def first_owners(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """For each position of the strings ``data[starts:ends]`` the smallest owner of the ``width`` bytes there.
+    def first_owners(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each position of the indexed strings ``data[starts:ends]`` the smallest owner of the ``width`` bytes there.
 
-        Positions without a match of that length get the largest integer.
+        Positions with fewer bytes left get the largest integer. As the strings
+        are in the index, a match never fails, and its first row tells all.
         """
-        found = np.full(len(data), np.iinfo(np.int64).max)
-        at, low, high = ends.copy(), np.zeros(len(starts), np.int64), np.full(len(starts), self.rows, np.int64)
-        length = np.zeros(len(starts), np.int64)
-        todo = np.flatnonzero(at > starts)
-        while len(todo):
-            at[todo] -= 1
-            whole = todo[length[todo] == self.width]
-            part = np.searchsorted(self.shorter, low[whole], side="right")
-            low[whole], high[whole] = self.shorter[part - 1], self.shorter[part]
-            byte = data[at[todo]].astype(np.int64)
-            low[todo], high[todo] = self._step(byte, low[todo]), self._step(byte, high[todo])
-            length[todo] = np.minimum(length[todo] + 1, self.width)
-            lost = todo[low[todo] >= high[todo]]
-            low[lost], high[lost], length[lost] = 0, self.rows, 0
-            done = todo[length[todo] == self.width]
-            found[at[done]] = self.samples[np.searchsorted(self.starts, low[done])]
-            todo = todo[at[todo] > starts[todo]]
+        found = np.full(self.rows, np.iinfo(np.int64).max)
+        longest = np.argsort(starts - ends, kind="stable")
+        starts, at = starts[longest], ends[longest].copy()
+        sizes = at - starts
+        row = np.zeros(len(starts), np.int64)
+        for length in range(1, int(sizes.max(initial=0)) + 1):
+            # Strings with more bytes come first, so the others drop off at the end.
+            left = int(np.searchsorted(-sizes, -length, side="right"))
+            at, row = at[:left] - 1, row[:left]
+            if length > self.width:
+                row = self.shorter[np.searchsorted(self.shorter, row, side="right") - 1]
+            row = self._step(self.data[at].astype(np.int64), row)
+            if length >= self.width:
+                found[at] = self.samples[np.searchsorted(self.starts, row)]
         return found

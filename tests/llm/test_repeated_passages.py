@@ -36,7 +36,7 @@ def test_index_names_the_first_owner():
         data = np.frombuffer(b"".join(s + b"\0" for s in strings), np.uint8)
         sizes = np.array([len(s) for s in strings])
         ends = np.cumsum(sizes + 1) - 1
-        found = RunIndex(data, np.repeat(np.arange(len(strings)), sizes + 1), width).first_owners(data, ends - sizes, ends)
+        found = RunIndex(data, np.repeat(np.arange(len(strings)), sizes + 1), width).first_owners(ends - sizes, ends)
         for s, start in zip(strings, ends - sizes):
             for i in range(len(s) - width + 1):
                 assert found[start + i] == next(n for n, other in enumerate(strings) if s[i : i + width] in other)
@@ -62,6 +62,12 @@ def test_removes_what_comparing_all_strings_removes(spark, bound):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in got)
 
 
+def test_zero_characters_are_text(spark):
+    rows = [(n, chr(97 + n) * 30 + "\0" * 49) for n in range(5)] + [(9, "\0" * 50), (10, "z" * 20 + "\0" * 50)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((tuple(r)[:5] for r in got), key=repr) == brute(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
