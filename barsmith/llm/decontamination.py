@@ -16,8 +16,9 @@ None is missed:
 
 Tasks hold the items, so these are taken in portions of ``portion_chars``.
 
-Defined results: items of fewer than three words are not searched for; null
-and empty texts hold no items; a null id is kept; an item that occurs several
+Defined results: items of one or two words and fewer than 20 characters are
+found only where they stand unedited and not as part of a longer Latin word;
+null and empty texts hold no items, and empty items are held by none; a null id is kept; an item that occurs several
 times in a document is reported once, with its smallest distance; repeated
 rows are reported repeatedly; other columns are ignored.
 """
@@ -35,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.shingles import PLACES
+from barsmith.session import new_work_dir
 from barsmith.sources.tables import read_table
 
 FOUND = "doc_id long, item_id long, distance int, similarity double"
@@ -69,6 +71,26 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
+def must_be_exact(item: str) -> bool:
+    """Whether an item is so short that an edit would make it another one."""
+    return len(item) < 20 and len(item.split()) < 3
+
+
+def stands_alone(item: str, text: str) -> bool:
+    """Whether the item occurs in ``text`` other than inside a longer word of Latin letters or digits."""
+
+    def joins(a: str, b: str) -> bool:
+        return a.isalnum() and b.isalnum() and max(a, b) < "\u0250"
+
+    at = text.find(item)
+    while at >= 0:
+        end = at + len(item)
+        if not (at and joins(text[at - 1], item[0])) and not (end < len(text) and joins(item[-1], text[end])):
+            return True
+        at = text.find(item, at + 1)
+    return False
+
+
 def runs(text: str) -> list[str]:
     """All runs of four characters."""
     return [text[i : i + 4] for i in range(len(text) - 3)]
@@ -137,9 +159,9 @@ class Pieces:
 def index_items(texts: list[str], most_edits: float) -> list[Pieces]:
     """The pieces of all items, by length."""
     sizes = np.array([len(text) for text in texts], np.int64)
-    edits = np.array([int(most_edits * size) for size in sizes], np.int64)
+    edits = np.array([0 if must_be_exact(text) else int(most_edits * len(text)) for text in texts], np.int64)
     lengths = np.where(sizes >= PIECE * (edits + SPARE), PIECE, np.minimum(PIECE - 1, sizes // (edits + 1)))
-    searched = np.array([len(text.split()) > 2 for text in texts], bool)
+    searched = sizes > 0
     out = []
     for length in np.unique(lengths[searched]).tolist():
         group = np.flatnonzero(searched & (lengths == length))
@@ -177,11 +199,15 @@ def find_items(documents: DataFrame, items: list[tuple[int, str]], most_edits: f
             starts = np.cumsum([0] + [len(text) + 1 for _, text in held]).tolist()
             for item, least, most in found:
                 size, edits = len(texts[item]), int(pieces.edits[item])
-                begin, end = max(0, least - edits), most + size + 2 * edits
+                exact = must_be_exact(texts[item])
+                begin, end = max(0, least - edits - exact), most + size + 2 * edits + exact
                 for number in range(bisect.bisect_right(starts, begin) - 1, min(bisect.bisect_left(starts, end), len(held))):
                     row, text = held[number]
                     stretch = text[max(0, begin - starts[number]) : end - starts[number]]
-                    if may_hold(item_runs[item], stretch, edits):
+                    if exact:
+                        if stands_alone(texts[item], stretch):
+                            best[row, item] = 0
+                    elif may_hold(item_runs[item], stretch, edits):
                         distance = least_distance(texts[item], stretch)
                         if distance <= edits:
                             best[row, item] = min(distance, best.get((row, item), distance))
@@ -210,13 +236,17 @@ def find_items(documents: DataFrame, items: list[tuple[int, str]], most_edits: f
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, portion_chars: int = 50_000_000) -> DataFrame:
     """Every item of ``benchmark`` (item_id, text) that each document holds."""
+    spark = documents.sparkSession
     items = benchmark.filter("text is not null").select("item_id", "text").distinct()
     portions = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / portion_chars)
-    found = documents.sparkSession.createDataFrame([], FOUND)
+    if portions < 2:
+        return find_items(documents, [tuple(row) for row in items.collect()])
+    # Each portion's finds are written before the next is read, so the driver holds one at a time.
+    path = new_work_dir(spark, "benchmark-leaks")
     for portion in range(portions):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion)
-        found = found.unionByName(find_items(documents, [tuple(row) for row in own.collect()]))
-    return found
+        find_items(documents, [tuple(row) for row in own.collect()]).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

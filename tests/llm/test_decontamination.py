@@ -50,10 +50,11 @@ def test_finds_copies_with_edits(spark):
     found = benchmark_leaks(
         spark.createDataFrame(docs, "doc_id long, text string, item_id string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
-    got = {(r.doc_id, r.item_id) for r in found if r.item_id != 91}
+    got = {(r.doc_id, r.item_id) for r in found if r.item_id not in (91, 92)}
     assert got == want, want ^ got
     assert sum(r.doc_id == 903 for r in found) == 2 and {r.distance for r in found if r.doc_id in (None, 903)} == {0}
     texts = {d: t for d, t, _ in docs}
+    assert {r.doc_id for r in found if r.item_id == 92} == {d for d, t in texts.items() if "a" in plain(t or "").split()}
     assert all("ka to ri" in plain(texts[r.doc_id]) or r.distance == 1 for r in found if r.item_id == 91)
 
 
@@ -75,6 +76,24 @@ def test_misses_no_copy_within_the_allowed_edits(spark, percent):
     assert all(r.distance == least_distance(plain(dict(items)[r.item_id]), plain(texts[r.doc_id])) for r in found if r.doc_id < 900)
 
 
+def test_short_items_and_items_without_spaces(spark):
+    question = "请问法国的首都是哪一座城市呢谢谢你告诉我答案吧"
+    items = [(1, question), (2, "cat"), (3, "New York"), (4, "你好吗"), (5, "é")]
+    docs = [
+        (1, f"前言{question}后记"), (2, f"{question[:9]}x{question[10:]}"), (3, "A category of cats, wildcat"), (4, "category (Cat)"), (5, "in new  york."),
+        (6, "他说你好吗然后"), (7, "New Yorker"), (8, "caté é"), (9, question[:12]),
+    ]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found) == [(1, 1, 0), (2, 1, 1), (4, 2, 0), (5, 3, 0), (6, 4, 0), (8, 5, 0)]
+
+
+def test_items_are_taken_in_portions(spark):
+    items = [(i, made_up(random.Random(i), 12)) for i in range(30)]
+    docs = spark.createDataFrame([(i, f"So: {text}.") for i, text in items], "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), portion_chars=400).collect()
+    assert {(i, i) for i, _ in items} <= {(r.doc_id, r.item_id) for r in found}
+
+
 def test_very_many_hits_are_looked_at_in_parts(spark):
     docs = spark.createDataFrame([(1, "ab " * 30_000 + "ab ab cd"), (2, "ab cd")], "doc_id long, text string")
     items = spark.createDataFrame([(i, "ab " * (40 + i) + "cd") for i in range(20)], "item_id long, text string")
