@@ -5,7 +5,9 @@ weight w (its share of all weights) may release its b-th block, counted from
 0, at slot floor(b / w) and must have it placed before slot ceil((b + 1) / w).
 Filling every slot with the released block of the earliest deadline meets all
 deadlines (Pfair scheduling on one resource), so after any number of slots each
-source has had its exact share to within less than one block.
+source has had its exact share to within less than one block. A document is
+never split: one that is longer than a block stands where it begins, and its
+source is ahead by the document's length until its next blocks are due.
 
 Weights are whole numbers with sum U, so the schedule repeats after U slots.
 One period is worked out once from the weights alone, and every block finds its
@@ -59,10 +61,11 @@ def mix_sources(
     other: int = 1,
     block_chars: int = 100_000,
     most_units: int = 100_000,
+    size: str | None = None,
 ) -> DataFrame:
     """The documents with their place in the mix.
 
-    Reads doc_id, text and source. ``weights`` gives whole-number weights by
+    Reads doc_id, source and text, or the column ``size`` with its length. ``weights`` gives whole-number weights by
     source and ``other`` that of every source it does not name; their sum may
     be ``most_units`` at most, which bounds the period's table. Adds block,
     release, deadline, slot and offset (characters of the source before the
@@ -81,23 +84,26 @@ def mix_sources(
 
     buckets = max(1, math.isqrt(documents.count()))
     order = F.xxhash64("doc_id")
-    sized = documents.drop(*added).select(
-        "*",
+    kept = [c for c in documents.columns if c not in added]
+    # The documents' own columns travel as one, so that no helper column can clash with them.
+    sized = documents.select(
+        F.struct(*kept).alias("row"),
         source.alias("_source"),
         F.pmod(order, F.lit(buckets)).alias("_bucket"),
-        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("_size"),
+        F.coalesce(F.col(size) if size else F.length("text"), F.lit(0)).cast("long").alias("_size"),
     )
+    order = F.xxhash64("row.doc_id")
     keys = ["_source", "_bucket"]
     sums = sized.groupBy(*keys).agg(F.sum("_size").alias("_sum"))
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select(*keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy(*keys).orderBy(order, "doc_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys).orderBy(order, "row.doc_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.join(sums, keys).withColumn("offset", F.col("_before") + F.coalesce(F.sum("_size").over(inside), F.lit(0)))
     placed = placed.withColumn("block", F.expr(f"offset div {block_chars}"))
     placed = placed.join(shares, "_source").withColumn("_turn", F.col("block") % F.col("_units"))
     placed = placed.join(slots, ["_source", "_turn"])
     return placed.select(
-        *[c for c in documents.columns if c not in added],
+        "row.*",
         "block",
         F.expr(f"block * {total} div _units").alias("release"),
         F.expr(f"((block + 1) * {total} + _units - 1) div _units").alias("deadline"),
