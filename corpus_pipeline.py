@@ -15,7 +15,7 @@ current one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.decontamination import benchmark_leaks
@@ -33,24 +33,44 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return drop_toxic(docs, train(docs, read_table(spark, sf_dir, "labels")))
 
 
+def _packed(docs: DataFrame, *keys: Column) -> DataFrame:
+    """The documents as one column ``row``, which no other column can clash with, beside ``keys``."""
+    return docs.select(F.struct("*").alias("row"), *keys)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of similarity 0.80 or more; equal rows stay once."""
-    copies = near_duplicate_groups(docs, similarity=80, rows=6).filter("not kept").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    """One document of every group of similarity 0.80 or more; equal rows stay once.
+
+    The smallest id stays. Should different texts share an id, or have none,
+    they are told apart by keys of their own, which count as smaller.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")), F.col("text").isNull())
+    texts = docs.groupBy("doc_id").agg(F.min(text).alias("least"), F.max(text).alias("most"))
+    shared = texts.where("least < most or doc_id is null").select(F.col("doc_id").alias("shared_id")).checkpoint()
+    key = F.col("doc_id")
+    if not shared.isEmpty():
+        own = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("doc_id", text), 1))
+        docs = _packed(docs, key, F.col("text")).join(shared, key.eqNullSafe(F.col("shared_id")), "left")
+        key = F.when(F.col("shared_id").isNotNull() | F.col("doc_id").isNull(), own).otherwise(F.col("doc_id"))
+        keyed = docs.select("row", key.alias("doc_id"), "text")
+    else:
+        keyed = _packed(docs, key, F.col("text"))
+    copies = near_duplicate_groups(keyed, similarity=80, rows=6).filter("not kept").select("doc_id")
+    kept = keyed.join(copies, "doc_id", "left_anti").select("row", "doc_id", text.alias("text"))
+    return kept.dropDuplicates(["doc_id", "text"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, not even with a few edits."""
-    keyed = docs.withColumn("_text", F.xxhash64("text"))  # ids can be null
-    leaks = benchmark_leaks(keyed.select(F.col("_text").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(*docs.columns)
+    keyed = _packed(docs, F.xxhash64("text").alias("key"), F.col("text"))  # ids can be null
+    leaks = benchmark_leaks(keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in the order of the mix: file by file and row by row once written."""
-    mixed = mix_sources(docs, CORPUS_WEIGHTS)
-    return mixed.repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset", "doc_id").select(*docs.columns)
+    mixed = mix_sources(_packed(docs, F.col("doc_id"), F.col("source"), F.length("text").alias("size")), CORPUS_WEIGHTS, size="size")
+    return mixed.repartitionByRange("slot", "offset").sortWithinPartitions("slot", "offset", "doc_id").select("row.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

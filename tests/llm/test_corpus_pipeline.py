@@ -49,3 +49,22 @@ def test_documents_without_an_id_go_if_they_hold_an_item(spark, data_root):
     item = spark.read.parquet(f"{tables}/benchmark.parquet").first().text
     docs = spark.createDataFrame([(None, f"Before. {item} After."), (None, "Clean."), (1, item), (2, None)], "doc_id long, text string")
     assert {tuple(r) for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, tables).collect()} == {(None, "Clean."), (2, None)}
+
+
+def test_shared_ids_and_columns_named_like_helpers(spark):
+    words = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, words, "a"), (2, "Only here.", "a"), (2, words, "b"), (None, words, "b"), (None, "No id.", "b"), (3, "Only here.", "b"), (3, "Only here.", "b")]
+    schema = "doc_id long, text string, source string, _text string, offset string, _size string, row string, key string, slot string"
+    docs = spark.createDataFrame([(*row, *(f"{i}{name}" for name in "tosrkl")) for i, row in enumerate(rows)], schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    # One copy of each text stays, and no other text goes with a copy that shares its id.
+    assert sorted(r.text for r in kept) == ["No id.", "Only here.", words]
+    given = {tuple(r) for r in docs.collect()}
+    assert {tuple(r) for r in kept} <= given
+    mixed = corpus_pipeline.order_by_mix(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == given
+
+
+def test_leaks_keep_columns_named_like_helpers(spark, data_root):
+    docs = spark.createDataFrame([(1, "Clean.", "mine", "k")], "doc_id long, text string, _text string, key string")
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, f"{data_root}/sf0.001").collect() == docs.collect()
