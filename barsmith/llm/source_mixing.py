@@ -114,4 +114,6 @@ def mix_sources(
 
 def corpus_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every stored document in the training mix."""
-    return mix_sources(read_table(spark, tables_dir, "documents"), CORPUS_WEIGHTS).drop("text")
+    documents = read_table(spark, tables_dir, "documents")
+    sized = documents.withColumn("size", F.length("text")).drop("text")  # texts need not be shuffled
+    return mix_sources(sized, CORPUS_WEIGHTS, size="size").drop("size")
