@@ -42,7 +42,7 @@ from barsmith.sources.tables import read_table
 FOUND = "doc_id long, item_id long, distance int, similarity double"
 PIECE, SPARE = 6, 3  # characters of a piece, and pieces besides one an edit that an item needs for this length
 PORTION = 1 << 20  # characters of documents that are looked at together
-MOST_HITS = 8 << 20
+MOST_HITS = 2 << 20  # looked at together; each takes about 40 bytes
 SHIFT = 1 << 31
 
 
