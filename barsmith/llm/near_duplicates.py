@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.components import connected_components
 from barsmith.llm.shingles import mix, shingle_set
+from barsmith.llm.worker_memory import give_back
 from barsmith.session import new_work_dir
 from barsmith.sources.tables import read_table
 
@@ -78,6 +79,7 @@ def sketch(documents: DataFrame, bands: int, rows: int) -> DataFrame:
                 ],
                 ["doc_id", "n_shingles", "set_key", "bands"],
             )
+        give_back()
 
     columns = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return columns.mapInArrow(sketches, "doc_id long, n_shingles long, set_key binary, bands array<long>")
@@ -123,6 +125,7 @@ def confirmed_links(documents: DataFrame, families: DataFrame, similarity: int,
             sizes = [int(math.log(len(s)) / -math.log(similarity / 100 - 1e-9)) for s in found]
             data = pa.array([s.tobytes() for s in found], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int32()), data], ["component", "node", "size", "shingles"])
+        give_back()
 
     members = documents.join(families.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
     members = members.select("component", F.col("doc_id").alias("node"), "text").mapInArrow(

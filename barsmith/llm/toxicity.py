@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.worker_memory import give_back
 from barsmith.sources.tables import read_table
 
 PUNCTUATION = ".,;:!?\"'()[]{}<>*_-–—…«»„“”¡¿"
@@ -201,6 +202,8 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 [batch.column("doc_id"), pa.array(scores), pa.array(worst, pa.int64(), mask=worst < 0)],
                 ["doc_id", "score", "worst_sentence"],
             )
+        del scorer
+        give_back()
 
     columns = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return columns.mapInArrow(score, "doc_id long, score double, worst_sentence long")
@@ -213,6 +216,8 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
         scorer = _Scorer(model)
         for batch in _small(batches):
             yield batch.filter(pa.array(scorer(batch.column("text"))[0] < threshold))
+        del scorer
+        give_back()
 
     return documents.mapInArrow(keep, documents.schema)
 
