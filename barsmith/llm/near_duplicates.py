@@ -11,9 +11,11 @@
    bucket's smallest member), so no bucket is expanded into pairs.
 4. Within a family, links are confirmed on the full sets. Linked sets differ in
    size by a factor of at most 1 / similarity, so classes meet only within cells
-   of neighbouring sizes. Large cells are dealt into blocks, and every pair of
-   blocks is a task of bounded size. A task returns a spanning forest of the
-   links it finds, never all pairs.
+   of neighbouring sizes. Large cells are dealt into blocks of bounded size,
+   each compared within itself and with a few leaders of the cell. That links
+   most copies of one text. Members that are still apart but share a bucket are
+   then compared block by block. A task returns a spanning forest of the links
+   it finds, never all pairs.
 5. Components of the confirmed links are the groups.
 
 Defined results: documents without words have no shingles and are their own
@@ -30,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.components import connected_components
@@ -116,33 +118,84 @@ def linked_forest(ids: np.ndarray, sets: list[np.ndarray], similarity: int) -> l
     return out
 
 
-def confirmed_links(documents: DataFrame, families: DataFrame, similarity: int, block: int) -> DataFrame:
-    """Links (a, b) between members of each family (node, component), confirmed on the full sets."""
+def links_within(documents: DataFrame, tasks: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) between the full sets of each task; ``tasks`` has node, component, cell, i and j."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text) for text in batch.column("text").to_pylist()]
-            sizes = [int(math.log(len(s)) / -math.log(similarity / 100 - 1e-9)) for s in found]
-            data = pa.array([s.tobytes() for s in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int32()), data], ["component", "node", "size", "shingles"])
+            data = pa.array([shingle_set(text).tobytes() for text in batch.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], data], ["places", "node", "shingles"])
         give_back()
 
-    members = documents.join(families.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
-    members = members.select("component", F.col("doc_id").alias("node"), "text").mapInArrow(
-        sets, "component long, node long, size int, shingles binary"
-    )
-    cells = members.withColumn("cell", F.explode(F.array("size", F.col("size") - 1)))
-    many = cells.groupBy("component", "cell").count().filter("count > 1")
-    dealt = cells.join(many, ["component", "cell"]).withColumn("blocks", F.ceil(F.col("count") / block).cast("int"))
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tasks = dealt.select("component", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "shingles")
-
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         found = linked_forest(rows["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in rows["shingles"]], similarity)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return tasks.groupBy("component", "cell", "i", "j").applyInPandas(links, "a long, b long")
+    places = tasks.groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(F.struct("component", "cell", "i", "j")).alias("places"))
+    members = documents.join(places, "doc_id").dropDuplicates(["doc_id"]).select("places", F.col("doc_id").alias("node"), "text")
+    found = members.mapInArrow(sets, "places array<struct<component:long,cell:long,i:int,j:int>>, node long, shingles binary")
+    dealt = found.select(F.explode("places").alias("place"), "node", "shingles").select("place.*", "node", "shingles")
+    return dealt.groupBy("component", "cell", "i", "j").applyInPandas(links, "a long, b long")
+
+
+def block_of(blocks: Column, salt: int = 0) -> Column:
+    """One of ``blocks`` blocks for each node."""
+    return F.pmod(F.xxhash64("node", F.lit(salt)), blocks).cast("int")
+
+
+def leader_tasks(cells: DataFrame, block: int) -> DataFrame:
+    """Tasks that compare each block of a cell (component, cell) within itself and with the cell's leaders.
+
+    There are about a quarter as many leaders as a block has members, so the
+    work grows with the cell and not with its square. A cell of one block is
+    compared in full.
+    """
+    sizes = cells.groupBy("component", "cell").count().filter("count > 1")
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("count") / block).cast("int"))
+    leads = block_of(F.ceil(F.col("count") * 4 / block), salt=1) == 0
+    places = F.when(leads, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_of(F.col("blocks"))))
+    return cells.join(sizes, ["component", "cell"]).select("component", "cell", "node", F.explode(places).alias("i"), F.lit(0).alias("j"))
+
+
+def remaining_tasks(cells: DataFrame, bands: DataFrame, block: int) -> DataFrame:
+    """Tasks for the pairs that no link joins yet, given each member's ``label``, its component so far.
+
+    Only members that share a bucket (``bands`` by node) with another label can
+    have such a link. Those outside the largest label of their cell are
+    compared with each other and with the rest, those inside it are not
+    compared with each other again.
+    """
+    keys = bands.join(cells.select("node", "label").distinct(), "node").select("node", "label", F.explode("bands").alias("key"))
+    mixed = keys.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("top")).filter("low < top")
+    touching = cells.join(keys.join(mixed, "key").select("node").distinct(), "node")
+
+    shares = touching.groupBy("component", "cell", "label").count()
+    sizes = shares.groupBy("component", "cell").agg(F.sum("count").alias("all"), F.max(F.struct("count", "label")).alias("most"))
+    sizes = sizes.withColumn("open", F.ceil((F.col("all") - F.col("most.count")) / block).cast("int")).filter("open > 0")
+    sizes = sizes.withColumn("settled", F.ceil(F.col("most.count") / block).cast("int"))
+    is_open = F.col("label") != F.col("most.label")
+    own = F.when(is_open, block_of(F.col("open"))).otherwise(F.col("open") + block_of(F.col("settled")))
+    last = F.col("open") - 1 + F.when(is_open, F.col("settled")).otherwise(0)
+    dealt = touching.join(sizes, ["component", "cell"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    return dealt.select("component", "cell", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def confirmed_groups(documents: DataFrame, families: DataFrame, sketches: DataFrame, similarity: int, block: int) -> DataFrame:
+    """(node, component) by the links between members of each family (node, component), confirmed on the full sets."""
+    size = F.floor(F.log("n_shingles") / -math.log(similarity / 100 - 1e-9))
+    cells = families.join(sketches.select("node", size.alias("size")).distinct(), "node")
+    cells = cells.select("component", "node", F.explode(F.array("size", F.col("size") - 1)).alias("cell")).distinct().checkpoint()
+    groups = connected_components(links_within(documents, leader_tasks(cells, block), similarity))
+
+    labels = groups.withColumnRenamed("component", "label")
+    cells = cells.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    parted = cells.groupBy("component", "cell").agg(F.count("*").alias("count"), F.min("label").alias("low"), F.max("label").alias("top"))
+    parted = parted.filter((F.col("count") > block) & (F.col("low") < F.col("top"))).select("component", "cell")
+    cells = cells.join(parted, ["component", "cell"]).checkpoint()
+    if cells.isEmpty():
+        return groups
+    more = links_within(documents, remaining_tasks(cells, sketches.select("node", "bands"), block), similarity)
+    return connected_components(more.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: int = 85, rows: int = 7, block: int = 256) -> DataFrame:
@@ -158,11 +211,11 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = 85, rows: int
     sketches = spark.read.parquet(path)
 
     classes = sketches.filter("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    first = sketches.select(F.col("doc_id").alias("node"), "bands").join(classes.select("node"), "node")
+    first = sketches.select(F.col("doc_id").alias("node"), "n_shingles", "bands").filter("n_shingles > 0").join(classes.select("node"), "node")
     keys = first.select("node", F.explode("bands").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).filter("top > hub")
     near = keys.join(hubs, "key").filter("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(confirmed_links(documents.select("doc_id", "text"), connected_components(near), similarity, block))
+    groups = confirmed_groups(documents.select("doc_id", "text"), connected_components(near), first, similarity, block)
 
     named = classes.join(groups, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     joined = sketches.drop("bands").join(named, "set_key", "left")

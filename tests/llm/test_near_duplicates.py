@@ -4,9 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsmith.llm.components import connected_components
-from barsmith.llm.near_duplicates import near_duplicate_groups
+from barsmith.llm.near_duplicates import leader_tasks, near_duplicate_groups, remaining_tasks
 
 
 def shingles(text):
@@ -62,6 +63,17 @@ def test_groups_equal_comparing_all_pairs(spark, block, limit):
     assert len(got) == len(rows) and [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def test_work_grows_with_the_family(spark):
+    def sets_compared(members):
+        cells = spark.range(members).select(F.lit(0).alias("component"), F.col("id").alias("node"), F.lit(5).alias("cell"))
+        labels = cells.withColumn("label", F.when(F.col("node") % 1000 == 7, F.col("node")).otherwise(0))
+        bands = cells.select("node", F.array(F.lit(1)).alias("bands"))
+        return leader_tasks(cells, 256).count(), remaining_tasks(labels, bands, 256).count()
+
+    for small, large in zip(sets_compared(10_000), sets_compared(20_000)):
+        assert 0 < small < 20_000 and large < 2.3 * small
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
