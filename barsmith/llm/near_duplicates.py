@@ -132,7 +132,12 @@ def links_within(documents: DataFrame, tasks: DataFrame, similarity: int) -> Dat
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     places = tasks.groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(F.struct("component", "cell", "i", "j")).alias("places"))
-    members = documents.join(places, "doc_id").dropDuplicates(["doc_id"]).select("places", F.col("doc_id").alias("node"), "text")
+    path = new_work_dir(documents.sparkSession, "near-duplicate-tasks")
+    places.write.parquet(path)
+    # Of a stored table Spark knows the size: while the ids are few, other texts are not shuffled.
+    places = documents.sparkSession.read.parquet(path)
+    members = documents.join(places.select("doc_id"), "doc_id", "left_semi").join(places.hint("merge"), "doc_id")
+    members = members.dropDuplicates(["doc_id"]).select("places", F.col("doc_id").alias("node"), "text")
     found = members.mapInArrow(sets, "places array<struct<component:long,cell:long,i:int,j:int>>, node long, shingles binary")
     dealt = found.select(F.explode("places").alias("place"), "node", "shingles").select("place.*", "node", "shingles")
     return dealt.groupBy("component", "cell", "i", "j").applyInPandas(links, "a long, b long")
