@@ -12,8 +12,9 @@ over the parts of the corpus that can repeat at all:
 3. Equal pieces are merged, keeping the smallest id that has them: a piece is
    a repeat in every other document.
 4. Merged pieces with the same anchor meet in one task. A piece that is the only
-   one left with its anchor has no other text to be held against. The others
-   are indexed and streamed through the index. The match at each position names the first
+   one left with its anchor has no other text to be held against. Of the others,
+   the stretches whose strings have a hash that occurs again are indexed and
+   streamed through the index. The match at each position names the first
    document that has those 50 bytes.
 5. An anchor at the edge of a very common passage has a different piece in every
    document, too many for one task. Those pieces are taken apart into their
@@ -44,6 +45,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.run_index import RunIndex
 from barsmith.llm.shingles import BASE, mix, powers
 from barsmith.session import new_work_dir
+from barsmith.sinks import storage
 from barsmith.sources.tables import read_table
 
 WIDTH, ANCHOR = 50, 20
@@ -52,15 +54,19 @@ PORTION = 4 << 20
 SEPARATOR = b"\xff"  # a byte that UTF-8 never uses
 
 
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes that start at each position."""
+    size = 1 << max(16, len(data).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * powers(size, BASE)[: len(data)])])
+    return mix((sums[width:] - sums[:-width]) * powers(size, pow(BASE, -1, 2**64))[: len(data) - width + 1])
+
+
 def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, start and end of each piece: neighbouring 50-byte strings with the same anchor."""
     count = len(text) - WIDTH + 1
     if count < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    data = np.frombuffer(text, np.uint8)
-    size = 1 << max(16, len(data).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * powers(size, BASE)[: len(data)])])
-    least = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * powers(size, pow(BASE, -1, 2**64))[: len(data) - ANCHOR + 1])
+    least = _hashes(np.frombuffer(text, np.uint8), ANCHOR)
     reach, span = 1, WIDTH - ANCHOR + 1
     while 2 * reach <= span:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
@@ -187,6 +193,32 @@ def shared_pieces(documents: DataFrame, common: DataFrame) -> DataFrame:
     return rows.mapInArrow(cut, "anchor long, digest long, doc_id long, start int, piece binary")
 
 
+def earlier_strings(data: np.ndarray, begins: np.ndarray, stops: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each position whether the string of 50 bytes there also belongs to a smaller owner.
+
+    The strings lie in the pieces ``data[begins:stops]``, each followed by a
+    separator. Only stretches of strings whose hash occurs again are indexed.
+    """
+    change = np.zeros(len(data) + 1, np.int8)
+    change[begins], change[stops - WIDTH + 1] = 1, -1
+    at = np.flatnonzero(np.cumsum(change, dtype=np.int8))
+    hashes = _hashes(data, WIDTH)[at]
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    at = np.sort(at[order[np.append(False, same) | np.append(same, False)]])
+    earlier = np.zeros(len(data), bool)
+    if not len(at):
+        return earlier
+    heads = np.flatnonzero(np.append(True, np.diff(at) > 1))
+    sizes = np.diff(np.append(heads, len(at))) + WIDTH  # with the separator
+    ends = np.cumsum(sizes)
+    place = np.arange(ends[-1]) + np.repeat(at[heads] - ends + sizes, sizes)
+    stretches, own = data[place], owners[place]
+    stretches[ends - 1] = SEPARATOR[0]
+    earlier[place[RunIndex(stretches, own, WIDTH).first_owners(ends - sizes, ends - 1) < own]] = True
+    return earlier
+
+
 def find_repeats(merged: DataFrame) -> DataFrame:
     """For each merged piece (anchor, digest, first, piece) the stretches that documents before ``first`` hold.
 
@@ -217,7 +249,7 @@ def find_repeats(merged: DataFrame) -> DataFrame:
             stops = ends[start:stop] - (ends[start - 1] if start else 0) - 1
             begins = np.append(0, stops[:-1] + 1)
             owners = np.repeat(first, stops - begins + 1)
-            earlier = np.append(False, RunIndex(data, owners, WIDTH).first_owners(begins, stops) < owners)
+            earlier = np.append(False, earlier_strings(data, begins, stops, owners))
             edges = np.flatnonzero(earlier[1:] != earlier[:-1])
             froms, tos = edges[::2], np.append(edges, len(data))[1::2][: len(edges[::2])] + WIDTH - 1
             piece = np.searchsorted(begins, froms, side="right") - 1
@@ -267,26 +299,32 @@ def remove_repeats(documents: DataFrame, crowd: int = 2 * PORTION) -> DataFrame:
     with _released_shuffles(spark):
         shared_pieces(known, common_anchors(known, 4 * tasks, tasks)).write.option("compression", "zstd").parquet(f"{path}/pieces")
     found = spark.read.parquet(f"{path}/pieces")
+    # Stored before they are dealt out by anchor, so that the shuffle files of both steps are not kept at once.
     with _released_shuffles(spark):
-        sizes = found.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("size"))
+        merged = found.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.any_value("piece").alias("piece"))
+        merged.write.option("compression", "zstd").parquet(f"{path}/merged")
+    merged = spark.read.parquet(f"{path}/merged")
+    with _released_shuffles(spark):
+        sizes = merged.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("size"))
         sizes.filter(F.col("size") > crowd).select("anchor").write.parquet(f"{path}/crowded")
     # One row for every ``crowd`` bytes of pieces at most.
     crowded = F.broadcast(spark.read.parquet(f"{path}/crowded"))
 
-    def merged(kind: str) -> DataFrame:
-        own = found.join(crowded, "anchor", kind)
-        return own.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first"), F.any_value("piece").alias("piece"))
-
     with _released_shuffles(spark):
-        find_repeats(merged("left_anti")).write.parquet(f"{path}/repeats")
+        find_repeats(merged.join(crowded, "anchor", "left_anti")).write.parquet(f"{path}/repeats")
         if not crowded.isEmpty():
-            find_crowded_repeats(merged("left_semi"), f"{path}/strings").write.mode("append").parquet(f"{path}/repeats")
+            find_crowded_repeats(merged.join(crowded, "anchor", "left_semi"), f"{path}/strings").write.mode("append").parquet(f"{path}/repeats")
+    storage.delete_own(spark, f"{path}/merged")
 
     places = found.select("anchor", "digest", "doc_id", "start", F.octet_length("piece").alias("length"))
     repeats = places.join(spark.read.parquet(f"{path}/repeats"), ["anchor", "digest"])
     spans = F.when(F.col("doc_id") > F.col("first"), F.array(F.lit(0), F.col("length"))).otherwise(F.col("repeats"))
     moved = F.transform(spans, lambda at: at + F.col("start"))
     marks = repeats.select("doc_id", moved.alias("spans")).filter("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    with _released_shuffles(spark):
+        marks.write.parquet(f"{path}/marks")
+    storage.delete_own(spark, f"{path}/pieces")  # before the texts are shuffled once more
+    marks = spark.read.parquet(f"{path}/marks")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _portions(batches, "text"):

@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from barsmith.llm.repeated_passages import documents_without_repeats, remove_repeats
+from barsmith.llm import repeated_passages
+from barsmith.llm.repeated_passages import documents_without_repeats, earlier_strings, remove_repeats
 from barsmith.llm.run_index import RunIndex
 
 
@@ -42,6 +43,28 @@ def test_index_names_the_first_owner():
                 assert found[start + i] == next(n for n, other in enumerate(strings) if s[i : i + width] in other)
 
 
+def test_only_strings_that_occur_again_are_indexed(monkeypatch):
+    rng = random.Random(3)
+    shared = bytes(rng.choices(b"abcdefgh", k=80))
+    other = [bytes(rng.choices(b"abcdefgh", k=400)) + b"%d" % n for n in range(6)]
+    strings = [other[n] + shared[10 * n :] + other[n + 3][::-1] for n in range(3)]
+    ends = np.cumsum([len(s) + 1 for s in strings]) - 1
+    begins = np.append(0, ends[:-1] + 1)
+    owners = np.repeat([7, 5, 6], ends - begins + 1)
+    indexed = []
+
+    class Index(RunIndex):
+        def __init__(self, data, *rest):
+            indexed.append(len(data))
+            super().__init__(data, *rest)
+
+    monkeypatch.setattr(repeated_passages, "RunIndex", Index)
+    found = earlier_strings(np.frombuffer(b"".join(s + b"\xff" for s in strings), np.uint8), begins, ends, owners)
+    own = np.flatnonzero(found)
+    assert own.tolist() == [*range(411, 432), *range(begins[2] + 401, begins[2] + 412)]
+    assert sum(indexed) < 300
+
+
 @pytest.mark.parametrize("bound", [{}, {"crowd": 3000}, {"crowd": 0}])
 def test_removes_what_comparing_all_strings_removes(spark, bound):
     rng = random.Random(4)
