@@ -59,18 +59,21 @@ def split_raw_files(spark: SparkSession, root: str, encoding: str = "UTF-8", glo
         .where(F.col("length") > 0)
     )
     text = F.regexp_replace(F.decode(F.col("content"), encoding), "(\r?\n)$", "")
+    # Exploding an array of one fixes its value. Otherwise Spark would decode and
+    # split the whole object again for every line that is split below.
     per_file = files.select(
         F.substring(F.col("path"), len(base) + 1, 1 << 30).alias("source_key"),
-        F.split(text, "\r?\n", -1).alias("_lines"),
-    ).withColumn("sep", separator_of(F.col("_lines")[0]))
-    per_file = per_file.withColumn("header", split_fields(F.col("_lines")[0], F.col("sep")))
+        F.explode(F.array(F.split(text, "\r?\n", -1))).alias("_lines"),
+    )
+    per_file = per_file.select("*", F.explode(F.array(separator_of(F.col("_lines")[0]))).alias("sep"))
+    per_file = per_file.select("*", F.explode(F.array(split_fields(F.col("_lines")[0], F.col("sep")))).alias("header"))
     split_lines = F.transform(
         F.col("_lines"),
         lambda line, i: F.struct(
             i.cast("bigint").alias("line_no"), line.alias("line"), split_fields(line, F.col("sep")).alias("fields")
         ),
     )
-    per_file = per_file.withColumn("_split", split_lines).drop("_lines")
+    per_file = per_file.select("*", F.explode(F.array(split_lines)).alias("_split")).drop("_lines")
     per_file = per_file.withColumn(
         "has_value", F.exists(F.col("_split"), lambda x: _is_data(x) & has_value(x["fields"]))
     ).withColumns({f"_pos_{n}": header_position(F.col("header"), n) for n in SOURCE_FILE_COLUMNS})

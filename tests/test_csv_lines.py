@@ -275,6 +275,16 @@ def test_join_free_file_scan_equals_line_scan(spark, tmp_path):
     assert "Exchange" not in plan
 
 
+def test_each_stored_object_is_decoded_once(spark, tmp_path):
+    from barsmith.sources.raw_files import split_raw_files
+
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *[GOOD] * 3]))
+    bars = csv_lines.bars_of_split(split_raw_files(spark, str(tmp_path), "ISO-8859-1"))
+    plan = bars._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ISO-8859-1") == 1
+    assert bars.count() == 3
+
+
 def test_zero_byte_and_marker_objects_add_nothing(spark, tmp_path):
     from barsmith.sources.raw_files import split_raw_files
 
