@@ -24,9 +24,13 @@ from barsmith.roles import PREV_CLOSE, SourceRoles, TargetRoles
 from barsmith.session import checkpoint_root
 
 
-def bar_stream(spark: SparkSession, landing: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Bar files landing as Parquet under ``landing``, read as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def bar_stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """Bar files landing as Parquet under ``landing``, read as a stream; with
+    None for ``files_per_batch``, all files that are new make one batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def run_daily_stream(
