@@ -39,9 +39,9 @@ def corrected_rows(bars: DataFrame, ledger: DataFrame) -> DataFrame:
     """The report rows that late corrections change, with ``corrected``: whether the row's own day has one."""
     flagged = with_late_flag(bars, ledger)
     keys = flagged.where("late").select(*KEYS).distinct().checkpoint()
-    # Only the instruments concerned are aggregated.
-    own = flagged.join(keys.select(REPORT.isin).distinct(), REPORT.isin, "left_semi")
-    rows = dependent_report_rows(daily_ohlcv(own, ROLES, REPORT), keys, REPORT)
+    # Bars are aggregated before any join and only once, as the steps below read the days several times.
+    daily = daily_ohlcv(flagged, ROLES, REPORT).checkpoint()
+    rows = dependent_report_rows(daily, keys, REPORT)
     committed = rows.join(F.broadcast(committed_days(ledger).select(REPORT.date)), REPORT.date, "left_semi")
     return committed.join(keys.withColumn("corrected", F.lit(True)), KEYS, "left").select(*REPORT.columns, F.coalesce("corrected", F.lit(False)).alias("corrected"))
 
