@@ -11,7 +11,7 @@ from barsmith.operators.indicators import trend_and_risk
 from barsmith.operators.venues import price_differences
 from barsmith.plans import market_jobs as M
 from barsmith.plans import market_sql as MS
-from barsmith.plans.corrections import committed_days, rerun_corrections, with_late_flag
+from barsmith.plans.corrections import committed_days, corrected_rows, rerun_corrections, with_late_flag
 from barsmith.plans.merge import replace_partitions
 from barsmith.plans.report import daily_report
 from barsmith.sources.tables import price_bars, processing_ledger
@@ -70,3 +70,10 @@ def test_corrected_report_equals_a_full_one(spark, data_root, tmp_path, folder):
     want = run_duckdb(tables, MS.CORRECTED_REPORT_SQL)
     assert_same(spark.read.parquet(path).select(*want.columns), want)
     assert rerun_corrections(spark, bars, ledger, path) == 0
+
+
+def test_corrections_read_stored_days_instead_of_bars(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    bars, ledger = price_bars(spark, tables), parse_ledger(processing_ledger(spark, tables))
+    plan = corrected_rows(bars, ledger)._jdf.queryExecution().optimizedPlan().toString()
+    assert "StartPrice" not in plan
