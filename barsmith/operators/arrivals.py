@@ -28,22 +28,23 @@ def on_time_daily_ohlcv(
     day = parse_iso_date(src.date)
     on_time = F.coalesce(F.col("arrived_at") <= run_deadline(day, run_hour), F.lit(False))
     ok = on_time & is_complete(bars, src.columns)
-    order = F.when(ok, bar_order(src))
-
-    def masked(c: str) -> Column:
-        return F.when(ok, F.col(c))
-
+    # The aggregate sorts its rows, so they hold only what it needs, and late or incomplete ones no texts.
+    measured = dict.fromkeys([src.start_price, src.min_price, src.max_price, src.traded_volume, src.time, *src.tiebreak])
+    rows = bars.where(F.col(src.isin).isNotNull() & day.isNotNull()).select(
+        F.col(src.isin).alias("_isin"), day.alias("_day"), on_time.alias("_on_time"), ok.alias("_ok"), *measured
+    )
+    rows = rows.select("_isin", "_day", "_on_time", "_ok", *[F.when(F.col("_ok"), F.col(c)).alias(c) for c in measured])
+    order = F.when(F.col("_ok"), bar_order(src))
     grouped = (
-        bars.where(F.col(src.isin).isNotNull() & day.isNotNull())
-        .groupBy(F.col(src.isin).alias(trg.isin), day.alias(trg.date))
+        rows.groupBy(F.col("_isin").alias(trg.isin), F.col("_day").alias(trg.date))
         .agg(
             F.min_by(src.start_price, order).alias(trg.opening_price),
             F.max_by(src.start_price, order).alias(trg.closing_price),
-            F.min(masked(src.min_price)).alias(trg.minimum_price),
-            F.max(masked(src.max_price)).alias(trg.maximum_price),
-            F.sum(masked(src.traded_volume)).cast("bigint").alias(trg.traded_volume),
-            F.sum((~on_time).cast("long")).alias("late_rows"),
-            F.max(ok).alias("_any_ok"),
+            F.min(src.min_price).alias(trg.minimum_price),
+            F.max(src.max_price).alias(trg.maximum_price),
+            F.sum(src.traded_volume).cast("bigint").alias(trg.traded_volume),
+            F.sum((~F.col("_on_time")).cast("long")).alias("late_rows"),
+            F.max("_ok").alias("_any_ok"),
         )
     )
     return grouped.where(F.col("_any_ok")).drop("_any_ok")

@@ -84,3 +84,12 @@ def test_top_movers_tie_breaks_by_isin(spark):
     ).withColumn("daily_traded_volume", F.lit(1).cast("bigint"))
     got = [(r["rank"], r["ISIN"]) for r in ranking.top_movers_per_day(report, k=2).orderBy("rank").collect()]
     assert got == [(1, "A"), (2, "B")]
+
+
+def test_on_time_values_sort_only_what_they_need(spark):
+    from barsmith.operators.arrivals import on_time_daily_ohlcv
+    from tests.builders import BAR_SCHEMA
+
+    plan = on_time_daily_ohlcv(spark.createDataFrame([], BAR_SCHEMA).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    aggregated = plan.split("Aggregate ", 1)[1].splitlines()[1]
+    assert "StartPrice" in aggregated and "Mnemonic" not in aggregated and "EndPrice" not in aggregated
