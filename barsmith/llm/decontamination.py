@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.shingles import PLACES
+from barsmith.llm.worker_memory import give_back
 from barsmith.session import new_work_dir
 from barsmith.sources.tables import read_table
 
@@ -230,6 +231,8 @@ def find_items(documents: DataFrame, items: list[tuple[int, str]], most_edits: f
                 [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.float64()))],
                 ["doc_id", "item_id", "distance", "similarity"],
             )
+        del index
+        give_back()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, FOUND)
 

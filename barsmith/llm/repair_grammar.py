@@ -93,11 +93,12 @@ def compress(ids: np.ndarray, last: np.ndarray, min_count: int = 32, rounds: int
     for _ in range(rounds):
         if not len(places):
             break
-        pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
-        # Pairs whose hash is rare are rare themselves; that spares sorting most of them.
-        slot = pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)
-        likely = np.bincount(slot.astype(np.int64), minlength=1 << 20)[slot] >= min_count
-        places, pairs = places[likely], pairs[likely]
+        left, right = symbols[places], symbols[places + 1]
+        # Pairs whose hash is rare are rare themselves; that spares holding and sorting most of them.
+        slot = (left * np.uint32(0x9E3779B1) ^ right) * np.uint32(0x85EBCA6B) >> np.uint32(12)
+        likely = (np.bincount(slot, minlength=1 << 20) >= min_count)[slot]
+        places, pairs = places[likely], left[likely].astype(np.uint64) << np.uint64(32) | right[likely]
+        del left, right, slot, likely
         chosen, ranks = _chosen_pairs(pairs, min_count)
         if not len(chosen):
             break

@@ -33,6 +33,7 @@ from pyspark.sql.window import Window
 
 from barsmith.llm.repair_grammar import Grammar, compress
 from barsmith.llm.word_encoder import default_tokenizer_path, load_encoder
+from barsmith.llm.worker_memory import give_back, small_batches
 from barsmith.session import new_work_dir
 from barsmith.sources.tables import read_table
 
@@ -82,17 +83,18 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
             held, number, before, waiting = [], number + 1, before + len(ids), 0
             return pa.RecordBatch.from_pylist([row], schema=SCHEMA)
 
-        for batch in batches:
-            texts, names = pc.fill_null(batch.column("text"), "").to_pylist(), batch.column("doc_id").to_pylist()
-            for first in range(0, len(texts), 256):
-                ids, sizes = encoder.ids_of(texts[first : first + 256])
-                ids = np.insert(ids, np.cumsum(sizes), end_id)
-                held.append((names[first : first + 256], sizes + 1, ids))
-                waiting += len(ids)
-                if waiting >= shard_ids:
-                    yield finished()
+        for batch in small_batches(batches):
+            ids, sizes = encoder.ids_of(pc.fill_null(batch.column("text"), "").to_pylist())
+            ids = np.insert(ids, np.cumsum(sizes), end_id)
+            held.append((batch.column("doc_id").to_pylist(), sizes + 1, ids))
+            waiting += len(ids)
+            if waiting >= shard_ids:
+                yield finished()
+                encoder.tidy()
+                give_back()
         if held:
             yield finished()
+        give_back()
 
     keys = [F.col(column).alias(f"key{i}") for i, column in enumerate(order)]
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(k for k, c in zip(keys, order) if c != "text"))

@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.worker_memory import give_back
+from barsmith.llm.worker_memory import give_back, small_batches
 from barsmith.sources.tables import read_table
 
 PUNCTUATION = ".,;:!?\"'()[]{}<>*_-–—…«»„“”¡¿"
@@ -184,19 +184,12 @@ class _Scorer:
         return -np.expm1(-mass), worst
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, so that few texts and new words are held at once."""
-    for batch in batches:
-        for first in range(0, len(batch), rows):
-            yield batch.slice(first, rows)
-
-
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score and worst_sentence (its position from 0, null without text) of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             scores, worst = scorer(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores), pa.array(worst, pa.int64(), mask=worst < 0)],
@@ -214,7 +207,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(model)
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(scorer(batch.column("text"))[0] < threshold))
         del scorer
         give_back()

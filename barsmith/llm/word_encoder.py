@@ -113,6 +113,11 @@ class WordEncoder:
         self.uses = self.uses[often] // 2
         self.index, self.words, self.used = index, len(often), used
 
+    def tidy(self) -> None:
+        """Between stretches of work: forget words that were used once, if they fill a quarter of the table or more."""
+        if self.words > self.max_words // 4:
+            self._forget()
+
     def _learn(self, words: list[str]) -> None:
         for first in range(0, len(words), 4096):
             found = self._encode(words[first : first + 4096])

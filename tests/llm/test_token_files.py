@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from barsmith.llm.repair_grammar import compress
 from barsmith.llm.token_files import corpus_token_files, read_token_files, write_token_files
-from barsmith.llm.word_encoder import default_tokenizer_path
+from barsmith.llm.word_encoder import WordEncoder, default_tokenizer_path
 
 
 @settings(max_examples=60, deadline=None)
@@ -62,3 +62,13 @@ def test_stored_documents(spark, data_root):
     tables = f"{data_root}/sf0.01"
     rows = [tuple(r) for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()]
     assert [tuple(r) for r in corpus_token_files(spark, tables).orderBy("start").collect()] == want(rows)
+
+
+def test_words_used_once_are_not_kept_between_shards():
+    encoder = WordEncoder(default_tokenizer_path(), max_words=400)
+    often, once = "the same few words", " ".join(f"word{i}" for i in range(300))
+    before = encoder.ids_of([often, often, once])
+    encoder.tidy()
+    assert encoder.words == len(often.split())
+    after = encoder.ids_of([often, often, once])
+    assert all(np.array_equal(a, b) for a, b in zip(before, after))
