@@ -6,6 +6,7 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from barsmith.functions.dates import parse_iso_date
 from barsmith.plans.incremental import RunSettings, run_incremental, snapshot_or_empty
 from barsmith.plans.report import daily_report
 from tests.builders import bars, report_rows
@@ -115,3 +116,11 @@ def test_split_recovers_quoted_fields(spark, records):
     df = spark.createDataFrame([(line, sep) for line, sep, _ in rows], "line string, sep string")
     got = [r[0] for r in df.select(split_fields(F.col("line"), F.col("sep")).alias("f")).collect()]
     assert got == [r for _, _, r in rows]
+
+
+def test_only_whole_iso_dates_are_dates(spark):
+    texts = ["2024-02-29", "2023-02-29", "2024-01-1 ", "2024-01-1T", " 024-01-01", "2024-1-011", "2024-01-0x", "2024-01-0٣", "+024-01-01", "2024-0--01", "2024-01-011", None]
+    parsed = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", parse_iso_date("t").alias("d"))
+    assert [str(r.d) for r in parsed.orderBy("i").collect()] == ["2024-02-29"] + ["None"] * 11
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate" not in plan  # it costs more than all other tests of the shape
