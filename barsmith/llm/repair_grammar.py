@@ -79,6 +79,25 @@ def _chosen_pairs(pairs: np.ndarray, min_count: int) -> tuple[np.ndarray, np.nda
     return chosen, rank
 
 
+def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A 20-bit hash of each pair."""
+    return (left * np.uint32(0x9E3779B1) ^ right) * np.uint32(0x85EBCA6B) >> np.uint32(12)
+
+
+def _places_in(chosen: np.ndarray, pairs: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Where each pair stands in the sorted ``chosen``, or any place if it is not there.
+
+    Looked up by hash; only pairs whose slot belongs to several chosen ones are searched for.
+    """
+    taken = _slots((chosen >> np.uint64(32)).astype(np.uint32), chosen.astype(np.uint32))
+    table = np.zeros(1 << 20, np.int32)
+    table[taken] = np.arange(len(chosen))
+    found = table[slots].astype(np.int64)
+    shared = np.flatnonzero((np.bincount(taken, minlength=1 << 20) > 1)[slots])
+    found[shared] = np.minimum(np.searchsorted(chosen, pairs[shared]), len(chosen) - 1)
+    return found
+
+
 def compress(ids: np.ndarray, last: np.ndarray, min_count: int = 32, rounds: int = 24) -> Grammar:
     """The grammar of ``ids``; ``last`` marks the last id of each document.
 
@@ -95,14 +114,18 @@ def compress(ids: np.ndarray, last: np.ndarray, min_count: int = 32, rounds: int
             break
         left, right = symbols[places], symbols[places + 1]
         # Pairs whose hash is rare are rare themselves; that spares holding and sorting most of them.
-        slot = (left * np.uint32(0x9E3779B1) ^ right) * np.uint32(0x85EBCA6B) >> np.uint32(12)
-        likely = (np.bincount(slot, minlength=1 << 20) >= min_count)[slot]
-        places, pairs = places[likely], left[likely].astype(np.uint64) << np.uint64(32) | right[likely]
-        del left, right, slot, likely
+        many = len(places) > 1 << 18
+        if many:
+            slots = _slots(left, right)
+            likely = (np.bincount(slots, minlength=1 << 20) >= min_count)[slots]
+            places, left, right, slots = places[likely], left[likely], right[likely], slots[likely]
+            del likely
+        pairs = left.astype(np.uint64) << np.uint64(32) | right
+        del left, right
         chosen, ranks = _chosen_pairs(pairs, min_count)
         if not len(chosen):
             break
-        which = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
+        which = _places_in(chosen, pairs, slots) if many else np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
         often = chosen[which] == pairs
         places, which = places[often], which[often]
         # Overlapping pairs: the better rank wins; in a run of one pair the places take turns.

@@ -12,11 +12,16 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 
 WORD_BPE = "word_bpe_49k.json"
-LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
+token_id = attrgetter("id")
+PUNCTUATION = "!#$%&()*+,-./:;=?@"
+LATIN_WORD = re.compile(f"([a-zß-öø-ÿ]+)([{re.escape(PUNCTUATION)}]*)")
 
 
 def default_tokenizer_path() -> str:
@@ -54,6 +59,20 @@ class _ByteSymbols(dict):
         return symbols
 
 
+class _Marks(dict):
+    """Punctuation that follows a word to its ids; the first 10,000 short runs are remembered."""
+
+    def __init__(self, ids_of: Callable[[str], list[int]]) -> None:
+        super().__init__()
+        self.ids_of = ids_of
+
+    def __missing__(self, mark: str) -> list[int]:
+        ids = self.ids_of(mark)
+        if len(self) < 10_000 and len(mark) < 20:
+            self[mark] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes batches of texts; ``max_words`` and ``max_ids`` bound what it remembers."""
 
@@ -67,27 +86,40 @@ class WordEncoder:
         self.max_words, self.max_ids = max_words, max_ids
         self.by_word = self._ids("A b\n c's") == self._ids("A") + self._ids("b") + self._ids("c's")
         self.symbols = _ByteSymbols()
-        self.marks = {mark: self._ids(mark) for mark in ("", ".", ",")}
-        self.plain = self.by_word and all(self._ids(f"{w.upper()}.") == self._letters(w) + self.marks["."] for w in ("a", "them", "été"))
+        self.marks = _Marks(self._ids)
+        tried = [(word, mark) for word in ("a", "them", "été") for mark in (*PUNCTUATION, "...", "-.", "")]
+        self.plain = self.by_word and all(self._ids(word.upper() + mark) == self._letters(word) + self.marks[mark] for word, mark in tried)
         self.index = _WordIndex()
         self.lengths, self.starts, self.uses = (np.zeros(1024, np.int64) for _ in range(3))
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.words = self.used = 0
+        self.words = self.used = self.kept = 0
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _letters(self, word: str) -> list[int]:
         """Ids of a word of lower-case Latin letters, which need no clean-up or splitting first."""
-        return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.symbols))]
+        return list(map(token_id, self.tokenizer.model.tokenize(word.translate(self.symbols))))
 
     def _encode(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word; ``plain`` tokenizers take Latin letters without the costly clean-up."""
+        """Ids of each word; ``plain`` tokenizers take Latin letters without the costly clean-up,
+        and only once for all ways to write a word in capitals or with punctuation."""
         found: list[list[int] | None] = [None] * len(words)
         if self.plain:
+            fresh: dict[str, list[int]] = {}
             for i, word in enumerate(words):
                 if match := LATIN_WORD.fullmatch(word.lower()):
-                    found[i] = self._letters(match[1]) + self.marks[match[2]]
+                    letters, mark = match.groups()
+                    ids = fresh.get(letters)
+                    if ids is None:
+                        row = self.index.get(letters, self.words)
+                        if row < self.words:
+                            start = self.starts[row]
+                            ids = self.ids[start : start + self.lengths[row]].tolist()
+                        else:
+                            ids = self._letters(letters)
+                        fresh[letters] = ids
+                    found[i] = ids + self.marks[mark] if mark else ids
         others = [i for i, ids in enumerate(found) if ids is None]
         for i, encoding in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
             found[i] = encoding.ids
@@ -110,25 +142,27 @@ class WordEncoder:
         used = int(sizes.sum())
         ids = self.ids[np.repeat(self.starts[often] - (ends - sizes), sizes) + np.arange(used)]
         self.ids[:used], self.starts[: len(often)], self.lengths[: len(often)] = ids, ends - sizes, sizes
-        self.uses = self.uses[often] // 2
-        self.index, self.words, self.used = index, len(often), used
+        uses = self.uses[often] // 2
+        self.uses[:] = 0
+        self.uses[: len(often)] = uses
+        self.index, self.words, self.used, self.kept = index, len(often), used, len(often)
 
     def tidy(self) -> None:
-        """Between stretches of work: forget words that were used once, if they fill a quarter of the table or more."""
-        if self.words > self.max_words // 4:
+        """Between stretches of work: forget words that were used once, if words learned since the last time fill a quarter of the table or more."""
+        if self.words - self.kept > self.max_words // 4:
             self._forget()
 
     def _learn(self, words: list[str]) -> None:
-        for first in range(0, len(words), 4096):
-            found = self._encode(words[first : first + 4096])
+        for first in range(0, len(words), 16384):
+            found = self._encode(words[first : first + 16384])
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             end, last = self.used + int(sizes.sum()), self.words + len(found)
             if end > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(max(end - len(self.ids), len(self.ids)), np.uint32)])
             if last > len(self.lengths):
                 more = np.zeros(max(last - len(self.lengths), len(self.lengths)), np.int64)
-                self.lengths, self.starts = np.concatenate([self.lengths, more]), np.concatenate([self.starts, more])
-            self.ids[self.used : end] = np.fromiter((i for ids in found for i in ids), np.uint32, end - self.used)
+                self.lengths, self.starts, self.uses = (np.concatenate([held, more]) for held in (self.lengths, self.starts, self.uses))
+            self.ids[self.used : end] = np.fromiter(chain.from_iterable(found), np.uint32, end - self.used)
             self.lengths[self.words : last] = sizes
             self.starts[self.words : last] = self.used + np.cumsum(sizes) - sizes
             self.used, self.words = end, last
@@ -141,9 +175,7 @@ class WordEncoder:
         unseen, self.index.unseen = self.index.unseen, []
         self._learn(unseen)
         rows = np.concatenate(parts)
-        uses = np.bincount(rows, minlength=self.words)
-        uses[: len(self.uses)] += self.uses[: len(uses)]
-        self.uses = uses
+        np.add.at(self.uses, rows, 1)
         return rows, np.fromiter(map(len, parts), np.int64, len(parts))
 
     def lengths_of(self, texts: list[str]) -> np.ndarray:

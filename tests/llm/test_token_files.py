@@ -72,3 +72,24 @@ def test_words_used_once_are_not_kept_between_shards():
     assert encoder.words == len(often.split())
     after = encoder.ids_of([often, often, once])
     assert all(np.array_equal(a, b) for a, b in zip(before, after))
+
+
+def test_a_word_is_encoded_once_for_all_ways_to_write_it(monkeypatch):
+    encoder, encoded = WordEncoder(default_tokenizer_path()), []
+    letters = encoder._letters
+    monkeypatch.setattr(encoder, "_letters", lambda word: encoded.append(word) or letters(word))
+    texts = ["nightingale Nightingale, NIGHTINGALE... nightingale***", "(nightingale) Nightingale!? nightingale's nightingale-"]
+    for text in texts:
+        assert encoder.ids_of([text])[0].tolist() == Tokenizer.from_file(default_tokenizer_path()).encode(text, add_special_tokens=False).ids
+    assert encoded == ["nightingale"]
+
+
+def test_words_in_use_are_not_sorted_out_again_before_new_ones_come():
+    encoder = WordEncoder(default_tokenizer_path(), max_words=400)
+    often = " ".join(f"word{i}" for i in range(150))
+    encoder.ids_of([often] * 9)
+    encoder.tidy()
+    index = encoder.index
+    encoder.ids_of([f"{often} another"])
+    encoder.tidy()
+    assert encoder.index is index
