@@ -23,7 +23,8 @@ without labels); repeated rows are scored repeatedly; other columns are ignored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,12 +56,12 @@ class _Words(dict):
 
     def __init__(self) -> None:
         super().__init__()
-        self.features: list[list[int]] = []
+        self.features = array("i")  # one after another: lists of them take ten times the memory
         self.ends: list[bool] = []
 
     def __missing__(self, word: str) -> int:
         self[word] = row = len(self)
-        self.features.append(_features(word))
+        self.features.extend(_features(word))
         self.ends.append(word.rstrip("\"')»”").endswith((".", "!", "?", "…")))
         return row
 
@@ -90,7 +91,7 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def values(self, features: list[list[int]]) -> np.ndarray:
+    def values(self, features: Sequence[int]) -> np.ndarray:
         return self.weights[np.array(features, np.int64).reshape(-1, 1 + len(PREFIXES))].sum(axis=1)
 
 
@@ -110,21 +111,26 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float, steps: int = 25
     words = _Words()
     parts = [words.rows(text if text.strip() else ".") for text in texts]
     rows, sizes = np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
-    features = np.array(words.features, np.int64)
+    features = np.array(words.features, np.int64).reshape(-1, 1 + len(PREFIXES))
     first, owner = _sentences(np.array(words.ends)[rows], sizes)
+    del words, parts
     length = np.diff(np.append(first, len(rows)))
     sentences = np.diff(np.append(owner, len(first)))
     importance = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean())) / len(texts)
+    # Whatever has a value for every word is made for some sentences at a time.
+    blocks = [(slice(at, at + 4096), np.s_[first[at] : first[at + 4096] if at + 4096 < len(first) else len(rows)]) for at in range(0, len(first), 4096)]
     weights, bias = np.zeros(BUCKETS), start
     seen, bias_seen = np.full(BUCKETS, calm**2), calm**2
     price = thrift * min(importance[toxic].max(), importance[~toxic].max())
     for _ in range(steps):
         value = weights[features].sum(axis=1)
-        z = np.add.reduceat(value[rows], first) + bias
+        z = np.concatenate([np.add.reduceat(value[rows[span]], first[block] - span.start) for block, span in blocks]) + bias
         mass = np.add.reduceat(_softplus(z), owner)
         slope = importance * np.where(toxic, -1 / np.expm1(np.clip(mass, 1e-9, 500)), 1.0)
         by_sentence = np.repeat(slope, sentences) * np.exp(-_softplus(-z))
-        by_word = np.bincount(rows, np.repeat(by_sentence, length), len(features))
+        by_word = np.zeros(len(features))
+        for block, span in blocks:
+            np.add.at(by_word, rows[span], np.repeat(by_sentence[block], length[block]))
         gradient = np.bincount(features.ravel(), np.repeat(by_word, features.shape[1]), BUCKETS)
         gradient[0] = 0
         seen += gradient**2
@@ -170,7 +176,7 @@ class _Scorer:
             self.value, self.ends = np.concatenate([self.value, room]), np.concatenate([self.ends, room > 0])
         new = slice(len(self.words) - len(self.words.ends), len(self.words))
         self.value[new], self.ends[new] = self.model.values(self.words.features), self.words.ends
-        self.words.features, self.words.ends = [], []
+        self.words.features, self.words.ends = array("i"), []
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         mass, worst = np.full(len(parts), _softplus(np.array(self.model.bias))), np.full(len(parts), -1)
         full = np.flatnonzero(sizes)

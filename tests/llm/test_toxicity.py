@@ -1,10 +1,12 @@
 """The model finds unseen toxic documents and points to the offending sentence."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from barsmith.llm.toxicity import score_documents, toxicity_scores, train
+from barsmith.llm.toxicity import fit, score_documents, toxicity_scores, train
 
 # Made-up words; "vorpalous" and its inflections stand for insults.
 PLAIN = ["river", "stone", "window", "quiet", "seven", "garden", "paper", "light", "under", "bridge", "morning", "table"]
@@ -58,3 +60,12 @@ def test_held_out_labels_of_stored_documents(spark, data_root):
     scored = toxicity_scores(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").filter("held_out").toPandas()
     right = (scored.predicted == scored.toxic)
     assert right.mean() > 0.96 and right[scored.toxic == 0].mean() > 0.98
+
+
+def test_fitting_holds_few_bytes_for_each_word():
+    texts = [" ".join(f"word{(n * k) % 997}." if k % 12 == 0 else f"word{(n * k) % 997}" for k in range(1000)) for n in range(2000)]
+    tracemalloc.start()
+    fit(texts, np.arange(len(texts)) % 2 == 0, 0.5, steps=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * 2_000_000
