@@ -46,6 +46,87 @@ def daily_ohlcv(
     )
 
 
+# A bar's minute and price as one number: the price in hundred-thousandths takes the lower bits.
+PRICE_STEPS, PRICE_BITS = 100_000, 49
+PRICE_MASK = (1 << PRICE_BITS) - 1
+
+
+def _days_by_number(kept: DataFrame, src: SourceRoles, trg: TargetRoles, marks: Sequence[str] = ()) -> DataFrame:
+    """Daily values from numbers alone, and ``settled``: whether open and close
+    are certain, as all bars of the first minute have one price, and those of
+    the last. Days with a time not like ``09:30``, or with a price that is not
+    above zero, too large or has more than five decimals, are not settled."""
+    time, price = F.col(src.time), F.col(src.start_price)
+    usual = (F.translate(time, "0123456789", "0000000000") == "00:00") & (price > 0) & (price < 5e9)
+    minute = F.concat(F.substring(time, 1, 2), F.substring(time, 4, 2)).try_cast("long") * F.lit(1 << PRICE_BITS)
+    steps = F.rint(price * PRICE_STEPS)
+    exact = usual & (steps / PRICE_STEPS == price)
+    rows = kept.select(
+        F.col(src.isin).alias(trg.isin),
+        F.col(src.date).alias(trg.date),
+        F.when(exact, minute + steps.try_cast("long")).alias("_up"),
+        F.when(exact, minute + PRICE_MASK - steps.try_cast("long")).alias("_down"),
+        F.col(src.min_price).alias("_low"),
+        F.col(src.max_price).alias("_high"),
+        F.col(src.traded_volume).alias("_volume"),
+        *marks,
+    )
+    days = rows.groupBy(trg.isin, trg.date).agg(
+        F.min("_up").alias("_first"),
+        F.min("_down").alias("_first_down"),
+        F.max("_up").alias("_last"),
+        F.max("_down").alias("_last_down"),
+        F.min("_low").alias(trg.minimum_price),
+        F.max("_high").alias(trg.maximum_price),
+        F.sum("_volume").cast("bigint").alias(trg.traded_volume),
+        F.bool_and(F.col("_up").isNotNull()).alias("_usual"),
+        *[F.bool_or(mark).alias(mark) for mark in marks],
+    )
+    first, first_down, last, last_down = (F.col(c).bitwiseAND(F.lit(PRICE_MASK)) for c in ("_first", "_first_down", "_last", "_last_down"))
+    one_price = (first + first_down == PRICE_MASK) & (last + last_down == PRICE_MASK)
+    return days.select(
+        trg.isin,
+        trg.date,
+        (first / PRICE_STEPS).alias(trg.opening_price),
+        (last / PRICE_STEPS).alias(trg.closing_price),
+        trg.minimum_price,
+        trg.maximum_price,
+        trg.traded_volume,
+        *marks,
+        (F.col("_usual") & one_price).alias("settled"),
+    )
+
+
+def stored_daily_ohlcv(
+    kept: DataFrame,
+    src: SourceRoles = SourceRoles(),
+    trg: TargetRoles = TargetRoles(),
+    marks: Sequence[str] = (),
+    max_unsettled: int = 100_000,
+) -> DataFrame:
+    """The rows of ``daily_ohlcv``, computed at once and stored as a checkpoint.
+    The boolean columns ``marks`` are added, true where a bar of the day has them true.
+
+    The order of bars ends in text, for which Spark sorts all bars of a task
+    and spills what memory can't hold. Here all days are aggregated by numbers
+    first, without a sort. Only the days whose open or close depends on the
+    tie-break columns are read again and ordered by them. Should these be more
+    than ``max_unsettled``, too many to send to every task, all days are.
+    """
+    checkpoint_root(kept.sparkSession)
+    keys = [trg.isin, trg.date]
+    days = _days_by_number(kept, src, trg, marks).checkpoint()
+    settled, unsettled = days.where("settled").drop("settled"), days.where("not settled").select(*keys, *marks)
+    n = unsettled.limit(max_unsettled + 1).count()
+    if n == 0:
+        return settled
+    if n > max_unsettled:
+        return daily_ohlcv(kept, src, trg).join(days.select(*keys, *marks), keys).checkpoint()
+    tied = F.broadcast(unsettled.select(F.col(trg.isin).alias(src.isin), F.col(trg.date).alias(src.date)))
+    ordered = daily_ohlcv(kept.join(tied, [src.isin, src.date], "left_semi"), src, trg)
+    return settled.unionByName(ordered.join(F.broadcast(unsettled), keys).checkpoint())
+
+
 def _attach_daily_price(
     kept: DataFrame, src: SourceRoles, trg: TargetRoles, name: str, pick
 ) -> DataFrame:

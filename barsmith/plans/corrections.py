@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.bars import kept_bars
-from barsmith.operators.daily import daily_ohlcv
+from barsmith.operators.daily import stored_daily_ohlcv
 from barsmith.plans.merge import finish_upserts, upsert_partitions
 from barsmith.roles import SourceRoles, TargetRoles
 from barsmith.streaming.daily import dependent_report_rows
@@ -37,11 +37,10 @@ def with_late_flag(bars: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def corrected_rows(bars: DataFrame, ledger: DataFrame) -> DataFrame:
     """The report rows that late corrections change, with ``corrected``: whether the row's own day has one."""
-    flagged = with_late_flag(bars, ledger)
-    keys = flagged.where("late").select(*KEYS).distinct().checkpoint()
     # Bars are aggregated before any join and only once, as the steps below read the days several times.
-    daily = daily_ohlcv(flagged, ROLES, REPORT).checkpoint()
-    rows = dependent_report_rows(daily, keys, REPORT)
+    daily = stored_daily_ohlcv(with_late_flag(bars, ledger), ROLES, REPORT, marks=["late"])
+    keys = daily.where("late").select(*KEYS)
+    rows = dependent_report_rows(daily.drop("late"), keys, REPORT)
     committed = rows.join(F.broadcast(committed_days(ledger).select(REPORT.date)), REPORT.date, "left_semi")
     return committed.join(keys.withColumn("corrected", F.lit(True)), KEYS, "left").select(*REPORT.columns, F.coalesce("corrected", F.lit(False)).alias("corrected"))
 

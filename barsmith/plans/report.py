@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +16,11 @@ def unrounded_daily_report(
     bars: DataFrame,
     src: SourceRoles = SourceRoles(),
     trg: TargetRoles = TargetRoles(),
+    aggregate: Callable[[DataFrame, SourceRoles, TargetRoles], DataFrame] = daily_ohlcv,
 ) -> DataFrame:
     """Daily values with the change against the previous close, over all
     days, before rounding; the helper column is dropped."""
-    daily = daily_ohlcv(kept_bars(bars, src), src, trg)
+    daily = aggregate(kept_bars(bars, src), src, trg)
     changed = percent_change(previous_close(daily, trg), trg)
     return drop_columns(changed, [PREV_CLOSE]).select(*trg.columns)
 
@@ -28,6 +30,7 @@ def daily_report(
     extract_date: str | dt.date,
     src: SourceRoles = SourceRoles(),
     trg: TargetRoles = TargetRoles(),
+    aggregate: Callable[[DataFrame, SourceRoles, TargetRoles], DataFrame] = daily_ohlcv,
 ) -> DataFrame:
     """The published daily report.
 
@@ -38,8 +41,9 @@ def daily_report(
 
     Plan: scan, filter, partial aggregate, shuffle on (instrument, day), final
     aggregate, shuffle on instrument for the previous close, project, filter.
-    Both shuffles carry day-level rows only.
+    Both shuffles carry day-level rows only. ``aggregate`` makes the daily values;
+    ``stored_daily_ohlcv`` suits tables too large to sort.
     """
-    report = unrounded_daily_report(bars, src, trg)
+    report = unrounded_daily_report(bars, src, trg, aggregate)
     rounded = round_measures(report, [*trg.price_columns, trg.change])
     return trim_lookback(rounded, trg.date, extract_date)
